@@ -18,6 +18,7 @@ metadata, not data.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -61,12 +62,14 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = join_path(self.root, "_load_log")
         self._entries: list[LogEntry] | None = None
+        self._lock = threading.Lock()
 
     # ---- the log -------------------------------------------------------
     def entries(self) -> list[LogEntry]:
         if self._entries is None:
             try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+                reader = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
+                rows = reader.parquet(self.log_path).collect()
             except Exception as exc:  # a store that has never committed a load has no log yet
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
@@ -78,13 +81,16 @@ class TableStore:
         return self._entries
 
     def _commit(self, table: str, action: str, batch_key: str | None, path: str | None, rows: int | None) -> LogEntry:
-        seq = (self.entries()[-1].seq + 1) if self.entries() else 0
-        entry = LogEntry(seq, table, action, batch_key, path, rows)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = [(seq, table, action, batch_key, path, rows, now)]
-        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._entries = self.entries() + [entry]
-        return entry
+        """Adds one entry to the log, in a file of its own so concurrent loads never share an output folder."""
+        with self._lock:
+            seq = (self.entries()[-1].seq + 1) if self.entries() else 0
+            entry = LogEntry(seq, table, action, batch_key, path, rows)
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            record = [(seq, table, action, batch_key, path, rows, now)]
+            target = join_path(self.log_path, f"entry-{seq:012d}-{uuid.uuid4().hex}")
+            self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.parquet(target)
+            self._entries = self.entries() + [entry]
+            return entry
 
     def live_entries(self, table: str) -> list[LogEntry]:
         """The appends of a table since it was last recreated."""

@@ -111,6 +111,11 @@ class TableStore:
                 return e
         return None
 
+    def latest_before(self, table: str, batch_key: str) -> LogEntry | None:
+        """The most recent committed append of ``table`` made by another batch."""
+        earlier = [e for e in self.live_entries(table) if e.batch_key != batch_key]
+        return earlier[-1] if earlier else None
+
     # ---- tables --------------------------------------------------------
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The table's committed rows with the declared schema (empty when nothing is committed)."""
@@ -119,6 +124,12 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_entry(self, entry: LogEntry | None, schema: T.StructType) -> DataFrame:
+        """The rows of one committed append (empty for ``None`` or an empty append)."""
+        if entry is None or not entry.rows:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(entry.path)
+
     def append(self, table: str, rows: DataFrame, batch_key: str | None = None) -> int:
         """Writes ``rows`` to a new folder and commits it; returns the number of rows written."""
         path = join_path(self.root, table, f"load-{uuid.uuid4().hex}")

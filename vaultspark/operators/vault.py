@@ -76,7 +76,9 @@ class HubSpec:
         )
 
 
-#: What a link load does with a pair whose end is NULL or not in its hub.
+#: What a link load does with a pair whose end is NULL or not in its hub:
+#: set the pair aside (and look it up again in later batches), drop NULL
+#: keys silently but set unknown ones aside, or fail the load.
 SET_ASIDE = "set_aside"
 SKIP = "skip"
 ERROR = "error"
@@ -187,15 +189,17 @@ def _resolved(pairs: DataFrame, spec: LinkSpec) -> Column:
 
 
 def link_orphans(pairs: DataFrame, spec: LinkSpec, batch: Batch) -> DataFrame:
-    """Pairs set aside: an end that is NULL or absent from its hub, under the ends' rules."""
-    missing = F.concat_ws(
-        ",",
-        *[F.when(F.col(f"_known{i}").isNull(), F.lit(e.source_col)) for i, e in enumerate(spec.ends) if e.on_orphan != SKIP],
-    )
+    """Pairs set aside: an end that is NULL or absent from its hub.
+
+    An end declared ``skip`` drops its NULL keys silently (a direct message
+    has no group); its unknown keys are still set aside, so a later batch
+    that delivers the parent can resolve them.
+    """
+    missing = F.concat_ws(",", *[F.when(F.col(f"_known{i}").isNull(), F.lit(e.source_col)) for i, e in enumerate(spec.ends)])
     skipped = F.lit(False)
     for i, e in enumerate(spec.ends):
         if e.on_orphan == SKIP:
-            skipped = skipped | F.col(f"_known{i}").isNull()
+            skipped = skipped | F.col(_end_alias(i)).isNull()
     orphans = pairs.where(~_resolved(pairs, spec) & ~skipped).select(
         *[F.col(_end_alias(i)).alias(e.source_col) for i, e in enumerate(spec.ends)], missing.alias("missing")
     )

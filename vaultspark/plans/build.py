@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultspark.functions.keys import hash_key
 from vaultspark.model import (
@@ -28,7 +29,6 @@ from vaultspark.model import (
     L_USER_GROUP_ACTIVITY,
     LINKS,
     LOAD_ORDER,
-    S_ADMINS_SCHEMA,
     S_AUTH_HISTORY_SCHEMA,
     TABLES,
 )
@@ -62,16 +62,21 @@ def sat_admins_rows(l_admins: DataFrame, h_groups: DataFrame, batch: Batch) -> D
     return batch.stamp(rows.select("hk_admin_id", F.lit(True).alias("is_admin"), "admin_from"))
 
 
-def sat_auth_history_rows(group_log: DataFrame, l_uga: DataFrame, batch: Batch) -> DataFrame:
-    """Distinct membership events of the batch whose (user, group) pair is linked."""
+def batch_events(group_log: DataFrame) -> DataFrame:
+    """Membership events of known-shape pairs (user and group present), keyed by their link key."""
     link_key = L_USER_GROUP_ACTIVITY.hash_key
-    events = group_log.where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select(
+    return group_log.where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select(
         hash_key(hash_key("user_id"), hash_key("group_id")).alias(link_key),
         F.col("user_id_from").cast("bigint").alias("user_id_from"),
-        F.col("event"),
+        F.col("event").cast("string").alias("event"),
         F.col("datetime").cast("timestamp_ntz").alias("event_dt"),
     )
-    linked = events.join(l_uga.select(link_key), link_key, "left_semi").distinct()
+
+
+def sat_auth_history_rows(group_log: DataFrame, l_uga: DataFrame, batch: Batch) -> DataFrame:
+    """Distinct membership events of the batch whose (user, group) pair is linked."""
+    link_key = L_USER_GROUP_ACTIVITY.hash_key
+    linked = batch_events(group_log).join(l_uga.select(link_key), link_key, "left_semi").distinct()
     return batch.stamp(linked)
 
 
@@ -116,6 +121,61 @@ class LoadResult:
     skipped: bool
 
 
+#: Pending events of ``s_auth_history`` whose (user, group) pair is not linked yet.
+PENDING_EVENTS_SCHEMA = T.StructType([f for f in S_AUTH_HISTORY_SCHEMA.fields if f.name not in ("load_dt", "load_src")])
+
+
+def _retry_pairs(store: TableStore, link: LinkSpec, batch: Batch) -> DataFrame:
+    """Set-aside pairs of earlier batches whose keys are both present, to look up again."""
+    aside = store.read_entry(store.latest_before(f"{link.table}_set_aside", batch.key), link.orphan_schema)
+    ends = [e.source_col for e in link.ends]
+    return aside.where(F.col(ends[0]).isNotNull() & F.col(ends[1]).isNotNull()).select(*ends)
+
+
+def _load_link(store: TableStore, link: LinkSpec, staging: dict[str, DataFrame], batch: Batch) -> tuple[int, int]:
+    """One link load; pairs set aside earlier are looked up again, so late-arriving parents resolve them.
+
+    The set-aside table holds, per batch, every pair still unresolved after
+    that batch.  Both outputs of a batch are computed from the batch's
+    staging and the set-aside of the batch before, so either may be
+    re-run after a stop without changing the result.
+    """
+    name = link.table
+    ends = [e.source_col for e in link.ends]
+    source = staging[link.source].select(*[F.col(c).cast("bigint").alias(c) for c in ends]).unionByName(_retry_pairs(store, link, batch))
+    hubs = {e.hub.table: store.read(e.hub.table, e.hub.schema) for e in link.ends}
+    pairs = link_pairs(source, link, hubs).persist()
+    try:
+        aside_table = f"{name}_set_aside"
+        aside_done = store.committed(aside_table, batch.key)
+        if aside_done is None:
+            orphans = link_orphans(pairs, link, batch)
+            if any(e.on_orphan == ERROR for e in link.ends) and not orphans.isEmpty():
+                raise OrphanKeyError(f"{name}: NULL or unknown business keys in the batch")
+            set_aside = store.append(aside_table, orphans, batch.key)
+        else:
+            set_aside = int(aside_done.rows or 0)
+        rows = load_link(pairs, link, store.read(name, link.schema), batch)
+        return store.append(name, rows, batch.key), set_aside
+    finally:
+        pairs.unpersist()
+
+
+def _load_auth_history(store: TableStore, staging: dict[str, DataFrame], batch: Batch) -> tuple[int, int]:
+    """Distinct linked events of the batch plus earlier events whose pair has been linked since."""
+    link_key = L_USER_GROUP_ACTIVITY.hash_key
+    pending_table = "s_auth_history_set_aside"
+    earlier = store.read_entry(store.latest_before(pending_table, batch.key), PENDING_EVENTS_SCHEMA)
+    events = batch_events(staging["group_log"]).unionByName(earlier).distinct()
+    links = store.read("l_user_group_activity", L_USER_GROUP_ACTIVITY.schema).select(link_key)
+    if store.committed(pending_table, batch.key) is None:
+        waiting = store.append(pending_table, events.join(links, link_key, "left_anti"), batch.key)
+    else:
+        waiting = int(store.committed(pending_table, batch.key).rows or 0)
+    rows = batch.stamp(events.join(links, link_key, "left_semi"))
+    return store.append("s_auth_history", rows, batch.key), waiting
+
+
 def _load_one(store: TableStore, name: str, staging: dict[str, DataFrame], batch: Batch) -> tuple[int, int]:
     """Runs one table load against the store's current tables; returns (rows added, rows set aside)."""
     if name in _HUBS:
@@ -123,20 +183,7 @@ def _load_one(store: TableStore, name: str, staging: dict[str, DataFrame], batch
         rows = load_hub(staging[hub.source], hub, store.read(name, hub.schema), batch)
         return store.append(name, rows, batch.key), 0
     if name in _LINKS:
-        link: LinkSpec = _LINKS[name]
-        hubs = {e.hub.table: store.read(e.hub.table, e.hub.schema) for e in link.ends}
-        pairs = link_pairs(staging[link.source], link, hubs).persist()
-        try:
-            orphans = link_orphans(pairs, link, batch)
-            if any(e.on_orphan == ERROR for e in link.ends) and not orphans.isEmpty():
-                raise OrphanKeyError(f"{name}: NULL or unknown business keys in the batch")
-            aside_table = f"{name}_set_aside"
-            aside_done = store.committed(aside_table, batch.key)
-            set_aside = int(aside_done.rows or 0) if aside_done else store.append(aside_table, orphans, batch.key)
-            rows = load_link(pairs, link, store.read(name, link.schema), batch)
-            return store.append(name, rows, batch.key), set_aside
-        finally:
-            pairs.unpersist()
+        return _load_link(store, _LINKS[name], staging, batch)
     if name in _HUB_SATS:
         sat: HubSatelliteSpec = _HUB_SATS[name]
         rows = load_hub_satellite(staging[sat.source], sat, store.read(sat.hub.table, sat.hub.schema), batch)
@@ -145,8 +192,7 @@ def _load_one(store: TableStore, name: str, staging: dict[str, DataFrame], batch
         rows = sat_admins_rows(store.read("l_admins", L_ADMINS.schema), store.read("h_groups", H_GROUPS.schema), batch)
         return store.append(name, rows, batch.key), 0
     if name == "s_auth_history":
-        rows = sat_auth_history_rows(staging["group_log"], store.read("l_user_group_activity", L_USER_GROUP_ACTIVITY.schema), batch)
-        return store.append(name, rows, batch.key), 0
+        return _load_auth_history(store, staging, batch)
     raise KeyError(name)
 
 

@@ -28,8 +28,8 @@ from vaultspark.operators.store import TableStore
 from vaultspark.session import join_path, new_workspace
 from vaultspark.sources.delimited import accepted_rows, classify_lines, file_kind, lines_of_kind, refused_rows
 from vaultspark.sources.landing import preview
-from vaultspark.sources.schemas import DIALOGS, GROUP_LOG, GROUPS, STAGING_SPECS, USERS, StagingSpec
-from vaultspark.sources.tables import read_landing_lines
+from vaultspark.sources.schemas import DIALOGS, GROUP_LOG, GROUPS, STAGING_SPECS, USERS, StagingSpec, spec_for_table
+from vaultspark.sources.tables import read_landing_lines, read_staging
 
 REJECT_SCHEMA = T.StructType(
     [
@@ -246,3 +246,85 @@ FROM ({_ALL_CLASSIFIED}) GROUP BY file_path
 """
 
 SOURCE_PREVIEW_SQL = "SELECT file_path, line_no, line FROM landing_lines WHERE line_no <= 10"
+
+
+# ---- a delivery against the stored tables ---------------------------------
+#: Entity kind and stored table of each keyed delivered file type.
+_ENTITIES = (("user", USERS), ("group", GROUPS), ("message", DIALOGS))
+
+
+def _accepted(lines: DataFrame, spec: StagingSpec) -> DataFrame:
+    return accepted_rows(classify_lines(lines_of_kind(lines, spec), spec), spec)
+
+
+def new_keys_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and id of a delivery's accepted lines: is it new to the stored tables, and on how many lines."""
+    lines = read_landing_lines(spark, data_dir)
+    frames = []
+    for entity, spec in _ENTITIES:
+        per_id = _accepted(lines, spec).groupBy(F.col(spec.key).alias("id")).agg(F.count(F.lit(1)).alias("lines"))
+        stored = read_staging(spark, data_dir, spec).select(F.col(spec.key).alias("id")).distinct().withColumn("_stored", F.lit(True))
+        frames.append(
+            per_id.join(stored, "id", "left").select(
+                F.lit(entity).alias("entity"), "id", F.col("_stored").isNull().alias("is_new"), "lines"
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+#: Stored references that a delivery of new users or groups can resolve.
+LATE_REFERENCES = (
+    ("dialogs", "message_from", USERS),
+    ("dialogs", "message_to", USERS),
+    ("dialogs", "message_group", GROUPS),
+    ("chat_groups", "admin_id", USERS),
+    ("group_log", "user_id", USERS),
+    ("group_log", "user_id_from", USERS),
+    ("group_log", "group_id", GROUPS),
+)
+
+
+def late_parent_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reference: stored rows pointing at unknown ids, how many a delivery resolves, and ids still missing."""
+    lines = read_landing_lines(spark, data_dir)
+    frames = []
+    for child, column, parent in LATE_REFERENCES:
+        per_value = (
+            read_staging(spark, data_dir, spec_for_table(child))
+            .where(F.col(column).isNotNull())
+            .groupBy(F.col(column).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        stored = read_staging(spark, data_dir, parent).select(F.col(parent.key).alias("_v")).distinct().withColumn("_stored", F.lit(True))
+        delivered = _accepted(lines, parent).select(F.col(parent.key).alias("_v")).distinct().withColumn("_new", F.lit(True))
+        flagged = per_value.join(stored, "_v", "left").where(F.col("_stored").isNull()).join(delivered, "_v", "left")
+        summary = flagged.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("dangling_rows"),
+            F.coalesce(F.sum(F.when(F.col("_new"), F.col("_n"))), F.lit(0)).cast("bigint").alias("resolved_rows"),
+            F.count_if(F.col("_new").isNull()).cast("bigint").alias("still_missing_ids"),
+        )
+        frames.append(summary.select(F.lit(f"{child}.{column}").alias("reference"), "dangling_rows", "resolved_rows", "still_missing_ids"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+NEW_KEYS_IN_BATCH_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, a.{spec.key} AS id, a.{spec.key} NOT IN (SELECT {spec.key} FROM {spec.table}) AS is_new, count(*) AS lines
+FROM ({classified_lines_sql(spec)}) a WHERE a.reason IS NULL GROUP BY a.{spec.key}"""
+    for entity, spec in _ENTITIES
+)
+
+LATE_PARENT_RESOLUTION_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}.{column}' AS reference,
+       count(*) AS dangling_rows,
+       count(*) FILTER (WHERE c.{column} IN (SELECT {parent.key} FROM ({classified_lines_sql(parent)}) WHERE reason IS NULL)) AS resolved_rows,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} NOT IN (SELECT {parent.key} FROM ({classified_lines_sql(parent)}) WHERE reason IS NULL))
+         AS still_missing_ids
+FROM {child} c WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {parent.key} FROM {parent.table})"""
+    for child, column, parent in LATE_REFERENCES
+)

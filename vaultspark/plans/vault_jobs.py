@@ -8,18 +8,21 @@ calling ``build_vault`` with a ``TableStore`` at a fixed location.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultspark.functions.keys import hash_key_sql
 from vaultspark.model import LOAD_ORDER, TABLES
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import Batch
-from vaultspark.plans.build import LoadResult, build_vault
-from vaultspark.session import new_workspace
-from vaultspark.sources.tables import read_all_staging
+from vaultspark.plans.build import LoadResult, build_vault, read_vault
+from vaultspark.session import join_path, new_workspace
+from vaultspark.sources.schemas import STAGING_SPECS
+from vaultspark.sources.tables import read_all_staging, read_landing_lines
 
 #: The tables a single-table load needs loaded first, then the table itself.
 UPSTREAM = {
@@ -242,24 +245,123 @@ SELECT DISTINCT {_hk(_hk('user_id'), _hk('group_id'))} AS hk_l_user_group_activi
 FROM group_log WHERE user_id IN (SELECT id FROM users) AND group_id IN (SELECT id FROM chat_groups)
 """
 
-#: Rows each table of a one-batch build holds, from the typed tables.
-_TABLE_ROWS = f"""
-SELECT 'h_users' AS table_name, count(DISTINCT id) AS n FROM users
-UNION ALL SELECT 'h_groups', count(DISTINCT id) FROM chat_groups
-UNION ALL SELECT 'h_dialogs', count(DISTINCT message_id) FROM dialogs
-UNION ALL SELECT 'l_user_message', count(*) FROM ({LINK_USER_MESSAGE_SQL})
-UNION ALL SELECT 'l_groups_dialogs', count(*) FROM ({LINK_GROUPS_DIALOGS_SQL})
-UNION ALL SELECT 'l_admins', count(*) FROM ({LINK_ADMINS_SQL})
-UNION ALL SELECT 'l_user_group_activity', count(*) FROM ({LINK_USER_GROUP_ACTIVITY_SQL})
-UNION ALL SELECT 's_admins', count(*) FROM ({SAT_ADMINS_SQL})
-UNION ALL SELECT 's_user_socdem', count(*) FROM users
-UNION ALL SELECT 's_user_chatinfo', count(*) FROM users
-UNION ALL SELECT 's_group_name', count(*) FROM chat_groups
-UNION ALL SELECT 's_group_private_status', count(*) FROM chat_groups
-UNION ALL SELECT 's_dialog_info', count(*) FROM dialogs
-UNION ALL SELECT 's_auth_history', count(*) FROM ({SAT_AUTH_HISTORY_SQL})
+def vault_row_counts_sql(users: str = "users", chat_groups: str = "chat_groups", dialogs: str = "dialogs", group_log: str = "group_log") -> str:
+    """DuckDB: ``(table_name, n)``, the rows each table of a one-batch build holds, from the given relations."""
+
+    def on(sql: str) -> str:
+        for name, rel in (("chat_groups", chat_groups), ("group_log", group_log), ("dialogs", dialogs), ("users", users)):
+            sql = sql.replace(f"FROM {name}", f"FROM {rel}").replace(f"FROM {name})", f"FROM {rel})")
+        return sql
+
+    return f"""
+SELECT 'h_users' AS table_name, count(DISTINCT id) AS n FROM {users}
+UNION ALL SELECT 'h_groups', count(DISTINCT id) FROM {chat_groups}
+UNION ALL SELECT 'h_dialogs', count(DISTINCT message_id) FROM {dialogs}
+UNION ALL SELECT 'l_user_message', count(*) FROM ({on(LINK_USER_MESSAGE_SQL)})
+UNION ALL SELECT 'l_groups_dialogs', count(*) FROM ({on(LINK_GROUPS_DIALOGS_SQL)})
+UNION ALL SELECT 'l_admins', count(*) FROM ({on(LINK_ADMINS_SQL)})
+UNION ALL SELECT 'l_user_group_activity', count(*) FROM ({on(LINK_USER_GROUP_ACTIVITY_SQL)})
+UNION ALL SELECT 's_admins', count(*) FROM ({on(SAT_ADMINS_SQL)})
+UNION ALL SELECT 's_user_socdem', count(*) FROM {users}
+UNION ALL SELECT 's_user_chatinfo', count(*) FROM {users}
+UNION ALL SELECT 's_group_name', count(*) FROM {chat_groups}
+UNION ALL SELECT 's_group_private_status', count(*) FROM {chat_groups}
+UNION ALL SELECT 's_dialog_info', count(*) FROM {dialogs}
+UNION ALL SELECT 's_auth_history', count(*) FROM ({on(SAT_AUTH_HISTORY_SQL)})
 """
 
+
+_TABLE_ROWS = vault_row_counts_sql()
+
 VAULT_BUILD_SQL = f"SELECT table_name, n AS rows_added FROM ({_TABLE_ROWS})"
 VAULT_REBUILD_SQL = f"SELECT table_name, n AS rows_after FROM ({_TABLE_ROWS})"
 VAULT_BUILD_RESTART_SQL = f"SELECT table_name, n AS rows_total FROM ({_TABLE_ROWS})"
+
+
+def latest_snapshot(satellite: DataFrame, key: str) -> DataFrame:
+    """The current view of a snapshot satellite: per key, the distinct rows of its most recent load."""
+    attrs = [c for c in satellite.columns if c not in (key, "load_dt", "load_src")]
+    newest = satellite.groupBy(key).agg(F.max("load_dt").alias("load_dt"))
+    current = satellite.join(newest, [key, "load_dt"], "left_semi")
+    return current.select(key, *attrs, "load_dt").distinct()
+
+
+def sat_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' country and age as of the most recent load of their satellite."""
+    return latest_snapshot(load_table(spark, data_dir, "s_user_socdem"), "hk_user_id")
+
+
+SAT_LATEST_SNAPSHOT_SQL = f"""
+SELECT DISTINCT {_hk('id')} AS hk_user_id, country, age, TIMESTAMP '2024-02-01 00:00:00' AS load_dt FROM users
+"""
+
+#: Load time of the second batch in a two-batch load.
+SECOND_LOAD_DT = dt.datetime(2024, 2, 2, 0, 0, 0)
+
+
+def conversion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain: typed tables as batch one, the delivered lines as batch two, then the report.
+
+    The delivered files are staged with their rejects, both batches are
+    appended to one stored vault, and the conversion report reads the
+    stored vault.
+    """
+    from vaultspark.plans.reports import group_reports
+    from vaultspark.plans.staging_jobs import stage_delivery
+
+    root = new_workspace(spark, "conversion_end_to_end")
+    staging_store = TableStore(spark, join_path(root, "staging"))
+    vault = TableStore(spark, join_path(root, "vault"))
+    build_vault(vault, read_all_staging(spark, data_dir), Batch())
+    results = stage_delivery(staging_store, read_landing_lines(spark, data_dir))
+    failed = [r for r in results if r.error]
+    if failed:
+        raise RuntimeError("; ".join(f"{r.table}: {r.error}" for r in failed))
+    delivered = {spec.table: staging_store.read(spec.table, spec.table_schema) for spec in STAGING_SPECS}
+    build_vault(vault, delivered, Batch(load_dt=SECOND_LOAD_DT))
+    return group_reports(read_vault(vault))["conversion"]
+
+
+def _conversion_end_to_end_sql() -> str:
+    from vaultspark.functions.numeric import half_up_percent_sql
+    from vaultspark.plans.staging_jobs import classified_lines_sql
+    from vaultspark.sources.schemas import DIALOGS, GROUP_LOG, GROUPS, USERS
+
+    def accepted(spec) -> str:
+        return f"SELECT * FROM ({classified_lines_sql(spec)}) WHERE reason IS NULL"
+
+    return f"""
+WITH new_users AS ({accepted(USERS)}),
+new_groups AS ({accepted(GROUPS)}),
+new_dialogs AS ({accepted(DIALOGS)}),
+new_log AS ({accepted(GROUP_LOG)}),
+known_users AS (SELECT id FROM users UNION SELECT id FROM new_users),
+first_groups AS (SELECT id, min(registration_dt) AS registration_dt FROM chat_groups GROUP BY id),
+group_hub AS (
+  SELECT id, registration_dt FROM first_groups
+  UNION ALL
+  SELECT id, min(registration_dt) FROM new_groups WHERE id NOT IN (SELECT id FROM first_groups) GROUP BY id
+),
+log_all AS (SELECT group_id, user_id, event FROM group_log UNION ALL SELECT group_id, user_id, event FROM new_log),
+senders AS (SELECT message_from AS user_id FROM dialogs UNION SELECT message_from FROM new_dialogs),
+activity AS (
+  SELECT DISTINCT user_id, group_id FROM log_all
+  WHERE user_id IN (SELECT id FROM known_users) AND group_id IN (SELECT id FROM group_hub)
+),
+writer_counts AS (
+  SELECT group_id, count(*) AS w FROM activity WHERE user_id IN (SELECT user_id FROM senders WHERE user_id IS NOT NULL)
+  GROUP BY group_id
+),
+added_counts AS (
+  SELECT group_id, count(DISTINCT user_id) AS a FROM log_all
+  WHERE event = 'add' AND user_id IN (SELECT id FROM known_users) AND group_id IN (SELECT id FROM group_hub) GROUP BY group_id
+),
+oldest AS (SELECT id AS group_id FROM group_hub ORDER BY registration_dt ASC NULLS LAST, id LIMIT 10)
+SELECT {_hk('ac.group_id')} AS hk_group_id, ac.a AS cnt_added_users, wc.w AS cnt_users_in_group_with_messages,
+       {half_up_percent_sql('wc.w', 'ac.a')} AS group_conversion
+FROM added_counts ac LEFT JOIN writer_counts wc USING (group_id)
+WHERE ac.group_id IN (SELECT group_id FROM oldest)
+"""
+
+
+CONVERSION_END_TO_END_SQL = _conversion_end_to_end_sql()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultspark.session import join_path
+from vaultspark.session import empty_frame, join_path
 
 LOG_SCHEMA = T.StructType(
     [
@@ -40,6 +40,13 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 APPEND = "append"
 RECREATE = "recreate"
 
@@ -67,13 +74,10 @@ class TableStore:
     # ---- the log -------------------------------------------------------
     def entries(self) -> list[LogEntry]:
         if self._entries is None:
-            try:
+            rows = []
+            if path_exists(self.spark, self.log_path):
                 reader = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
                 rows = reader.parquet(self.log_path).collect()
-            except Exception as exc:  # a store that has never committed a load has no log yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
             self._entries = sorted(
                 (LogEntry(r.seq, r.table_name, r.action, r.batch_key, r.path, r.rows) for r in rows),
                 key=lambda e: e.seq,
@@ -121,13 +125,13 @@ class TableStore:
         """The table's committed rows with the declared schema (empty when nothing is committed)."""
         paths = [e.path for e in self.live_entries(table) if e.rows]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_entry(self, entry: LogEntry | None, schema: T.StructType) -> DataFrame:
         """The rows of one committed append (empty for ``None`` or an empty append)."""
         if entry is None or not entry.rows:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(entry.path)
 
     def append(self, table: str, rows: DataFrame, batch_key: str | None = None) -> int:

@@ -33,6 +33,7 @@ from vaultspark.model import (
     TABLES,
 )
 from vaultspark.operators.store import TableStore
+from vaultspark.session import empty_frame
 from vaultspark.operators.vault import (
     ERROR,
     Batch,
@@ -81,7 +82,7 @@ def sat_auth_history_rows(group_log: DataFrame, l_uga: DataFrame, batch: Batch)
 
 
 def _empty(spark, table: str) -> DataFrame:
-    return spark.createDataFrame([], TABLES[table].schema)
+    return empty_frame(spark, TABLES[table].schema)
 
 
 def vault_frames(staging: dict[str, DataFrame], batch: Batch = Batch(), stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:

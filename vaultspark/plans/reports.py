@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultspark.functions.keys import hash_key_sql
+from vaultspark.functions.keys import hash_key, hash_key_sql
 from vaultspark.functions.numeric import half_up_percent_sql, ratio_percent
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import vault_frames
@@ -115,19 +115,80 @@ def _fresh_vault(spark: SparkSession, data_dir: str, batch: Batch = Batch()) ->
     return vault_frames(read_all_staging(spark, data_dir), batch)
 
 
+def oldest_group_ids(chat_groups: DataFrame, n: int = OLDEST_GROUPS) -> DataFrame:
+    """Business keys of the ``n`` oldest groups, by the hub's rule (earliest non-NULL time, NULL last, ties by id)."""
+    first = chat_groups.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("registration_dt").alias("_reg"))
+    return first.orderBy(F.asc_nulls_last("_reg"), F.asc("id")).limit(n).select("id")
+
+
+def _staged_parts(staging: dict[str, DataFrame]):
+    users = staging["users"].select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    groups = staging["chat_groups"].select(F.col("id").alias("group_id")).where(F.col("group_id").isNotNull()).distinct()
+    senders = staging["dialogs"].select(F.col("message_from").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    log = staging["group_log"].where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select("group_id", "user_id", "event")
+
+    def writers_of(events: DataFrame) -> DataFrame:
+        pairs = events.select("group_id", "user_id").distinct().join(users, "user_id", "left_semi")
+        return pairs.join(senders, "user_id", "left_semi").groupBy("group_id").agg(F.count(F.lit(1)).alias("cnt_users_in_group_with_messages"))
+
+    def added_of(events: DataFrame) -> DataFrame:
+        pairs = events.where(F.col("event") == F.lit(ADD_EVENT)).select("group_id", "user_id").distinct().join(users, "user_id", "left_semi")
+        return pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("cnt_added_users"))
+
+    return log, groups, writers_of, added_of
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    return df.select(hash_key("group_id").alias(GROUP_KEY), *[c for c in df.columns if c != "group_id"])
+
+
+def staged_reports(staging: dict[str, DataFrame], n: int = OLDEST_GROUPS) -> dict[str, DataFrame]:
+    """The three reports straight from staging, for a vault that would be built from it in one batch.
+
+    A user or group is known exactly when its id is in the users or groups
+    table, which is what the hubs hold after a one-batch build, so counting
+    distinct (group, user) pairs of the event log gives the same numbers as
+    counting link rows.  The oldest groups are picked first and only their
+    events are read; nothing but the final group keys is hashed.
+    """
+    log, groups, writers_of, added_of = _staged_parts(staging)
+    top = F.broadcast(oldest_group_ids(staging["chat_groups"], n).select(F.col("id").alias("group_id")))
+    top_log = log.join(top, "group_id", "left_semi")
+    added = _keyed(added_of(top_log))
+    conv = conversion(added, _keyed(writers_of(top_log)))
+    return {
+        "writers": _keyed(writers_of(log.join(groups, "group_id", "left_semi"))).orderBy("cnt_users_in_group_with_messages", GROUP_KEY),
+        "added": added.orderBy("cnt_added_users", GROUP_KEY),
+        "conversion": conv.orderBy(F.desc_nulls_last("group_conversion"), F.asc(GROUP_KEY)),
+    }
+
+
+def staged_conversion_all_groups(staging: dict[str, DataFrame]) -> DataFrame:
+    """The conversion measure for every known group with added users, by group id."""
+    log, groups, writers_of, added_of = _staged_parts(staging)
+    known = log.join(groups, "group_id", "left_semi")
+    joined = added_of(known).join(writers_of(known), "group_id", "left")
+    return joined.select(
+        "group_id",
+        "cnt_added_users",
+        "cnt_users_in_group_with_messages",
+        ratio_percent("cnt_users_in_group_with_messages", "cnt_added_users").alias("group_conversion"),
+    )
+
+
 def report_group_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, users with any logged event there who sent any message anywhere."""
-    return group_reports(_fresh_vault(spark, data_dir))["writers"]
+    return staged_reports(read_all_staging(spark, data_dir))["writers"]
 
 
 def report_group_added_users(spark: SparkSession, data_dir: str, n: int = OLDEST_GROUPS) -> DataFrame:
     """For the ``n`` oldest groups, users with at least one add event, even if they later left."""
-    return group_reports(_fresh_vault(spark, data_dir), n)["added"]
+    return staged_reports(read_all_staging(spark, data_dir), n)["added"]
 
 
 def report_group_conversion(spark: SparkSession, data_dir: str, n: int = OLDEST_GROUPS) -> DataFrame:
     """Flagship: for the ``n`` oldest groups, writers as a percentage of added users."""
-    return group_reports(_fresh_vault(spark, data_dir), n)["conversion"]
+    return staged_reports(read_all_staging(spark, data_dir), n)["conversion"]
 
 
 def oldest_groups(spark: SparkSession, data_dir: str, n: int = OLDEST_GROUPS) -> DataFrame:
@@ -138,13 +199,7 @@ def oldest_groups(spark: SparkSession, data_dir: str, n: int = OLDEST_GROUPS) ->
 
 def group_conversion_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion measure for every group with added users, not only the oldest ten."""
-    vault = _fresh_vault(spark, data_dir)
-    added = added_users_per_group(vault["l_user_group_activity"], vault["s_auth_history"])
-    writers = writers_per_group(vault["l_user_group_activity"], vault["l_user_message"])
-    ids = vault["h_groups"].select(GROUP_KEY, "group_id")
-    return conversion(added, writers).join(ids, GROUP_KEY).select(
-        "group_id", "cnt_added_users", "cnt_users_in_group_with_messages", "group_conversion"
-    )
+    return staged_conversion_all_groups(read_all_staging(spark, data_dir))
 
 
 # ---- comparison queries (DuckDB over the typed tables) --------------------

@@ -64,3 +64,16 @@ def join_path(*parts: str) -> str:
     """Join URI or path parts with ``/`` (works for ``file:``, ``s3a:`` and plain paths)."""
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
+
+
+def empty_frame(spark: SparkSession, schema) -> "DataFrame":
+    """An empty DataFrame with ``schema`` that the optimizer sees as empty.
+
+    Built as a false filter over one row, it folds to an empty local
+    relation, so joins against it are pruned at planning time instead of
+    running as shuffles over an empty input.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).where(F.lit(False))

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from vaultspark.functions.keys import hash_key
 from vaultspark.functions.timeutil import micros_to_ntz, ntz_micros
-from vaultspark.session import join_path
+from vaultspark.operators.store import path_exists
+from vaultspark.session import empty_frame, join_path
 from vaultspark.sources.delimited import accepted_rows, classify_lines, lines_of_kind, refused_rows
 from vaultspark.sources.schemas import GROUP_LOG
 
@@ -69,12 +70,9 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of all batch folders of a sink (or of the batches before ``before``), without the batch column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-    try:
-        rows = spark.read.schema(full).parquet(sink)
-    except Exception as exc:  # a sink no micro-batch has written yet reads as empty
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+    if not path_exists(spark, sink):
+        return empty_frame(spark, schema)
+    rows = spark.read.schema(full).parquet(sink)
     if before is not None:
         rows = rows.where(F.col(BATCH_COL) < before)
     return rows.drop(BATCH_COL)

@@ -22,8 +22,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vaultspark.session import empty_frame, join_path
@@ -40,6 +39,11 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Rows in a folder just written; Parquet answers a count from its file footers."""
+    return spark.read.parquet(path).count()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm
@@ -137,9 +141,8 @@ class TableStore:
     def append(self, table: str, rows: DataFrame, batch_key: str | None = None) -> int:
         """Writes ``rows`` to a new folder and commits it; returns the number of rows written."""
         path = join_path(self.root, table, f"load-{uuid.uuid4().hex}")
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        written = int(obs.get["rows"])
+        rows.write.mode("errorifexists").parquet(path)
+        written = written_rows(self.spark, path)
         self._commit(table, APPEND, batch_key, path, written)
         return written
 

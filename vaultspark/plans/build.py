@@ -64,20 +64,28 @@ def sat_admins_rows(l_admins: DataFrame, h_groups: DataFrame, batch: Batch) -> D
 
 
 def batch_events(group_log: DataFrame) -> DataFrame:
-    """Membership events of known-shape pairs (user and group present), keyed by their link key."""
+    """Distinct membership events of pairs with a user and a group, keyed by their link key.
+
+    Repeats are removed before hashing, so the digest work runs once per
+    distinct event and after the shuffle, spread over all tasks.
+    """
     link_key = L_USER_GROUP_ACTIVITY.hash_key
-    return group_log.where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select(
-        hash_key(hash_key("user_id"), hash_key("group_id")).alias(link_key),
+    events = group_log.where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select(
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("group_id").cast("bigint").alias("group_id"),
         F.col("user_id_from").cast("bigint").alias("user_id_from"),
         F.col("event").cast("string").alias("event"),
         F.col("datetime").cast("timestamp_ntz").alias("event_dt"),
     )
+    return events.distinct().select(
+        hash_key(hash_key("user_id"), hash_key("group_id")).alias(link_key), "user_id_from", "event", "event_dt"
+    )
 
 
 def sat_auth_history_rows(group_log: DataFrame, l_uga: DataFrame, batch: Batch) -> DataFrame:
     """Distinct membership events of the batch whose (user, group) pair is linked."""
     link_key = L_USER_GROUP_ACTIVITY.hash_key
-    linked = batch_events(group_log).join(l_uga.select(link_key), link_key, "left_semi").distinct()
+    linked = batch_events(group_log).join(l_uga.select(link_key), link_key, "left_semi")
     return batch.stamp(linked)
 
 

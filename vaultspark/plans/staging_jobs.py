@@ -7,7 +7,7 @@ schemas and typed by position (``vaultspark.sources.delimited``).  A load
 * appends the accepted rows to the staging table,
 * writes the refused lines verbatim as text, and one reason row per
   refused line (file, line number, column, reason),
-* returns the accepted row count, measured during the write.
+* returns the accepted row count, read from the written files' footers.
 
 The four file types load independently (concurrently, as separate Spark
 jobs), so one failing file type does not stop the others.

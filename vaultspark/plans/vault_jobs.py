@@ -299,27 +299,55 @@ SELECT DISTINCT {_hk('id')} AS hk_user_id, country, age, TIMESTAMP '2024-02-01 0
 SECOND_LOAD_DT = dt.datetime(2024, 2, 2, 0, 0, 0)
 
 
-def conversion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: typed tables as batch one, the delivered lines as batch two, then the report.
-
-    The delivered files are staged with their rejects, both batches are
-    appended to one stored vault, and the conversion report reads the
-    stored vault.
-    """
-    from vaultspark.plans.reports import group_reports
-    from vaultspark.plans.staging_jobs import stage_delivery
-
-    root = new_workspace(spark, "conversion_end_to_end")
+def _two_batch_vault(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    """Typed tables as batch one, the delivered lines (staged with their rejects) as batch two, in one store."""
+    root = new_workspace(spark, name)
     staging_store = TableStore(spark, join_path(root, "staging"))
     vault = TableStore(spark, join_path(root, "vault"))
     build_vault(vault, read_all_staging(spark, data_dir), Batch())
+    from vaultspark.plans.staging_jobs import stage_delivery
+
     results = stage_delivery(staging_store, read_landing_lines(spark, data_dir))
     failed = [r for r in results if r.error]
     if failed:
         raise RuntimeError("; ".join(f"{r.table}: {r.error}" for r in failed))
     delivered = {spec.table: staging_store.read(spec.table, spec.table_schema) for spec in STAGING_SPECS}
     build_vault(vault, delivered, Batch(load_dt=SECOND_LOAD_DT))
-    return group_reports(read_vault(vault))["conversion"]
+    return vault
+
+
+def conversion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain: typed tables as batch one, the delivered lines as batch two, then the report.
+
+    The delivered files are staged with their rejects, both batches are
+    appended to one stored vault, and the conversion report reads the
+    stored vault.
+    """
+    from vaultspark.plans.reports import group_reports
+
+    return group_reports(read_vault(_two_batch_vault(spark, data_dir, "conversion_end_to_end")))["conversion"]
+
+
+#: Tables whose loads set rows aside to be looked up again in later batches.
+BACKLOG_TABLES = ("l_user_message", "l_groups_dialogs", "l_admins", "l_user_group_activity", "s_auth_history")
+
+
+def vault_set_aside_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows still waiting for a parent after each of two batches (typed tables, then delivered lines), per table."""
+    vault = _two_batch_vault(spark, data_dir, "vault_set_aside_backlog")
+    rows = []
+    for batch in (Batch(), Batch(load_dt=SECOND_LOAD_DT)):
+        for table in BACKLOG_TABLES:
+            entry = vault.committed(f"{table}_set_aside", batch.key)
+            rows.append((table, batch.load_dt, int(entry.rows or 0) if entry else 0))
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType(), False),
+            T.StructField("load_dt", T.TimestampNTZType(), False),
+            T.StructField("waiting_rows", T.LongType(), False),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
 
 
 def _conversion_end_to_end_sql() -> str:

@@ -175,14 +175,19 @@ def _load_auth_history(store: TableStore, staging: dict[str, DataFrame], batch:
     link_key = L_USER_GROUP_ACTIVITY.hash_key
     pending_table = "s_auth_history_set_aside"
     earlier = store.read_entry(store.latest_before(pending_table, batch.key), PENDING_EVENTS_SCHEMA)
-    events = batch_events(staging["group_log"]).unionByName(earlier).distinct()
     links = store.read("l_user_group_activity", L_USER_GROUP_ACTIVITY.schema).select(link_key)
-    if store.committed(pending_table, batch.key) is None:
-        waiting = store.append(pending_table, events.join(links, link_key, "left_anti"), batch.key)
-    else:
-        waiting = int(store.committed(pending_table, batch.key).rows or 0)
-    rows = batch.stamp(events.join(links, link_key, "left_semi"))
-    return store.append("s_auth_history", rows, batch.key), waiting
+    events = batch_events(staging["group_log"]).unionByName(earlier).distinct()
+    flagged = events.join(links.withColumn("_linked", F.lit(True)), link_key, "left").persist()
+    try:
+        done = store.committed(pending_table, batch.key)
+        if done is None:
+            waiting = store.append(pending_table, flagged.where(F.col("_linked").isNull()).drop("_linked"), batch.key)
+        else:
+            waiting = int(done.rows or 0)
+        rows = batch.stamp(flagged.where(F.col("_linked").isNotNull()).drop("_linked"))
+        return store.append("s_auth_history", rows, batch.key), waiting
+    finally:
+        flagged.unpersist()
 
 
 def _load_one(store: TableStore, name: str, staging: dict[str, DataFrame], batch: Batch) -> tuple[int, int]:

@@ -58,6 +58,14 @@ def stream_approx_daily_senders(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.current_values(spark, sink, jobs.DAILY_SENDERS_SCHEMA, ["day"])
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders' message sessions kept equal to the batch sessionization as the message stream arrives."""
+    root = new_workspace(spark, "stream_user_sessions")
+    events, sessions, checkpoint = (join_path(root, p) for p in ("events", "sessions", "checkpoint"))
+    jobs.sessionize_senders(_table_stream(spark, data_dir, "dialogs", DIALOGS.schema), events, sessions, checkpoint)
+    return jobs.current_sessions(spark, sessions)
+
+
 def stream_stage_group_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered group_log lines validated into staging as they arrive, each accepted line once."""
     root = new_workspace(spark, "stream_stage_group_log")
@@ -93,3 +101,12 @@ def _link_sql() -> str:
 
 
 STREAM_LINK_USER_GROUP_ACTIVITY_SQL = _link_sql()
+
+
+def _sessions_sql() -> str:
+    from vaultspark.plans.activity import USER_MESSAGE_SESSIONS_SQL
+
+    return USER_MESSAGE_SESSIONS_SQL
+
+
+STREAM_USER_SESSIONS_SQL = _sessions_sql()

@@ -11,13 +11,14 @@ folder.  Readers read exactly the folders the log names, so
 * emptying a table ("recreate") is a log entry, after which the table reads
   as empty with its declared schema until the next append.
 
-The log holds one small row per load, so reading it on the driver is
-metadata, not data.
+The log is a folder of small JSON files, one per load, written and read
+on the driver through the Hadoop file system: metadata, not data.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import dataclasses
+import json
 import threading
 import uuid
 from dataclasses import dataclass
@@ -27,32 +28,52 @@ from pyspark.sql import types as T
 
 from vaultspark.session import empty_frame, join_path
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType(), False),
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("action", T.StringType(), False),
-        T.StructField("batch_key", T.StringType(), True),
-        T.StructField("path", T.StringType(), True),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("committed_at", T.TimestampNTZType(), False),
-    ]
-)
+APPEND = "append"
+RECREATE = "recreate"
 
-def written_rows(spark: SparkSession, path: str) -> int:
-    """Rows in a folder just written; Parquet answers a count from its file footers."""
-    return spark.read.parquet(path).count()
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
 
 
-APPEND = "append"
-RECREATE = "recreate"
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Rows in a folder just written; Parquet answers a count from its file footers."""
+    return spark.read.parquet(path).count()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small metadata file through the Hadoop file system (no Spark job)."""
+    hadoop_path, fs = _file_system(spark, path)
+    out = fs.create(hadoop_path, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_files(spark: SparkSession, folder: str) -> list[str]:
+    """The text of every JSON file directly in ``folder`` (none if it does not exist)."""
+    hadoop_path, fs = _file_system(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    io_utils = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+    texts = []
+    for status in fs.listStatus(hadoop_path):
+        if status.isFile() and status.getPath().getName().endswith(".json"):
+            stream = fs.open(status.getPath())
+            try:
+                texts.append(io_utils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+    return texts
 
 
 @dataclass(frozen=True)
@@ -78,25 +99,23 @@ class TableStore:
     # ---- the log -------------------------------------------------------
     def entries(self) -> list[LogEntry]:
         if self._entries is None:
-            rows = []
-            if path_exists(self.spark, self.log_path):
-                reader = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
-                rows = reader.parquet(self.log_path).collect()
-            self._entries = sorted(
-                (LogEntry(r.seq, r.table_name, r.action, r.batch_key, r.path, r.rows) for r in rows),
-                key=lambda e: e.seq,
-            )
+            found = []
+            for text in read_small_files(self.spark, self.log_path):
+                try:
+                    record = json.loads(text)
+                except json.JSONDecodeError:  # an entry cut short by a stop was never committed
+                    continue
+                found.append(LogEntry(**record))
+            self._entries = sorted(found, key=lambda e: e.seq)
         return self._entries
 
     def _commit(self, table: str, action: str, batch_key: str | None, path: str | None, rows: int | None) -> LogEntry:
-        """Adds one entry to the log, in a file of its own so concurrent loads never share an output folder."""
+        """Adds one entry to the log as a small file of its own; concurrent loads never share a file."""
         with self._lock:
             seq = (self.entries()[-1].seq + 1) if self.entries() else 0
             entry = LogEntry(seq, table, action, batch_key, path, rows)
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            record = [(seq, table, action, batch_key, path, rows, now)]
-            target = join_path(self.log_path, f"entry-{seq:012d}-{uuid.uuid4().hex}")
-            self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.parquet(target)
+            target = join_path(self.log_path, f"entry-{seq:012d}-{uuid.uuid4().hex}.json")
+            write_small_file(self.spark, target, json.dumps(dataclasses.asdict(entry)))
             self._entries = self.entries() + [entry]
             return entry
 

@@ -20,7 +20,8 @@ def read_delivery(spark: SparkSession, uri: str, pattern: str = "*") -> DataFram
     """Lines of every file under ``uri`` matching ``pattern`` as ``(file_path, line_no, line)``.
 
     Lines keep their exact text (a carriage return before the line break is
-    kept, a byte-order mark too).
+    kept), except that Hadoop's line reader drops a UTF-8 byte-order mark at
+    the very start of a file.
     """
     raw = (
         spark.read.option("lineSep", "\n")

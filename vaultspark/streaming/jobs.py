@@ -17,6 +17,8 @@ stopped job restarts where it left off.  Sinks are exactly-once:
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 
 from vaultspark.functions.keys import hash_key
 from vaultspark.functions.timeutil import micros_to_ntz, ntz_micros
-from vaultspark.operators.store import path_exists
+from vaultspark.operators.store import path_exists, read_small_files, write_small_file
 from vaultspark.session import empty_frame, join_path
 from vaultspark.sources.delimited import accepted_rows, classify_lines, lines_of_kind, refused_rows
 from vaultspark.sources.schemas import GROUP_LOG
@@ -178,23 +180,32 @@ REASONS_SCHEMA = T.StructType(
 def stage_event_lines(stream: DataFrame, accepted_sink: str, reasons_sink: str, checkpoint: str) -> None:
     """Validates streamed group_log lines into staging with generated ids; refused lines go to the reasons sink.
 
-    Ids are the stored maximum of earlier batches plus one plus Spark's
-    per-partition increasing id, so they are unique across batches, and a
-    replayed batch gets the same ids it would have had.
+    Each micro-batch's ids start above the ids of every earlier batch: after
+    writing its rows a batch records the next free id in a small mark file,
+    and the following batch starts from the highest mark of the batches
+    before it.  A replayed batch reads the same marks and gets the same ids,
+    and no batch rereads earlier rows.
     """
     lines = lines_of_kind(stream, GROUP_LOG)
+    marks = join_path(checkpoint, "_next_ids")
+
+    def next_free_id(spark: SparkSession, batch_id: int) -> int:
+        earlier = [json.loads(t) for t in read_small_files(spark, marks)]
+        earlier = [m["next_id"] for m in earlier if m["batch"] < batch_id]
+        return max(earlier, default=0)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = classify_lines(batch, GROUP_LOG).persist()
         try:
-            earlier = read_batches(spark, accepted_sink, STAGED_LOG_SCHEMA, before=batch_id)
-            top = earlier.agg(F.max("id")).first()[0]
-            first_id = 0 if top is None else int(top) + 1
+            first_id = next_free_id(spark, batch_id)
             accepted = accepted_rows(classified, GROUP_LOG)
             with_id = accepted.select((F.monotonically_increasing_id() + F.lit(first_id)).alias("id"), *accepted.columns)
             write_batch(with_id, accepted_sink, batch_id)
             write_batch(refused_rows(classified), reasons_sink, batch_id)
+            top = spark.read.parquet(batch_folder(accepted_sink, batch_id)).agg(F.max("id")).first()[0]
+            mark = join_path(marks, f"batch-{batch_id}-{uuid.uuid4().hex}.json")
+            write_small_file(spark, mark, json.dumps({"batch": batch_id, "next_id": first_id if top is None else int(top) + 1}))
         finally:
             classified.unpersist()
 

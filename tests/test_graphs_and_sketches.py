@@ -138,3 +138,24 @@ def test_top_senders_contains_every_heavy_hitter(spark):
             assert sender in got and abs(got[sender] - c) <= 0.0001 * total
         if c < 0.0009 * total:
             assert sender not in got
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_triangles_match_brute_force(spark, folder):
+    edges = _rows(
+        "SELECT DISTINCT least(message_from, message_to), greatest(message_from, message_to) FROM dialogs "
+        "WHERE message_group IS NULL AND message_from IS NOT NULL AND message_to IS NOT NULL AND message_from <> message_to",
+        folder,
+    )
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    expected = {}
+    for node, nbrs in adj.items():
+        ns = sorted(nbrs)
+        closed = sum(1 for i in range(len(ns)) for j in range(i + 1, len(ns)) if ns[j] in adj[ns[i]])
+        expected[node] = (len(nbrs), closed)
+    got = {r.user_id: (r.degree, r.triangles) for r in graphs.dm_triangle_count(spark, data_dir(folder)).collect()}
+    assert got == expected
+    assert sum(t for _, t in got.values()) % 3 == 0

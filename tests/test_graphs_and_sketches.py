@@ -159,3 +159,27 @@ def test_triangles_match_brute_force(spark, folder):
     got = {r.user_id: (r.degree, r.triangles) for r in graphs.dm_triangle_count(spark, data_dir(folder)).collect()}
     assert got == expected
     assert sum(t for _, t in got.values()) % 3 == 0
+
+
+def test_label_propagation_separates_two_planted_groups(spark):
+    from vaultspark.operators.graph import label_propagation, undirected
+
+    # Two made-up cliques of five users joined by a single edge.
+    left = [(a, b) for a in range(1, 6) for b in range(a + 1, 6)]
+    right = [(a, b) for a in range(11, 16) for b in range(a + 1, 16)]
+    edges = spark.createDataFrame(left + right + [(5, 11)], "a bigint, b bigint")
+    labels = {r.node: r.label for r in label_propagation(undirected(edges, "a", "b")).collect()}
+    assert len({labels[n] for n in range(1, 6)}) == 1
+    assert len({labels[n] for n in range(11, 16)}) == 1
+    assert labels[1] != labels[11]
+
+
+def test_communities_cover_every_user_once(spark):
+    out = graphs.group_communities(spark, data_dir("sf0.001"))
+    rows = out.collect()
+    assert len({r.user_id for r in rows}) == len(rows)
+    sizes = defaultdict(set)
+    for r in rows:
+        sizes[r.community_id].add(r.user_id)
+    for r in rows:
+        assert r.community_id in sizes[r.community_id] and r.community_size == len(sizes[r.community_id])

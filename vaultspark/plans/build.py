@@ -14,6 +14,7 @@ interrupted load left no rows behind.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -210,34 +211,54 @@ def _load_one(store: TableStore, name: str, staging: dict[str, DataFrame], batch
     raise KeyError(name)
 
 
+#: Loads that only depend on the levels before them, in load order.
+LOAD_LEVELS = (LOAD_ORDER[:3], LOAD_ORDER[3:7], LOAD_ORDER[7:])
+
+
 def build_vault(
     store: TableStore,
     staging: dict[str, DataFrame],
     batch: Batch = Batch(),
     tables: Iterable[str] = LOAD_ORDER,
     rebuild: bool = False,
+    parallel: bool = True,
 ) -> list[LoadResult]:
-    """Runs the loads of ``tables`` (in load order) into ``store``.
+    """Runs the loads of ``tables`` into ``store``: hubs, then links, then satellites.
 
-    ``rebuild=True`` first empties every vault table (staging is never
-    touched).  A load already committed for this batch is skipped, which is
-    what makes re-running a stopped build finish it.
+    Loads of one level do not read each other, so with ``parallel`` they run
+    as concurrent Spark jobs sharing the cluster.  ``rebuild=True`` first
+    empties every vault table (staging is never touched).  A load already
+    committed for this batch is skipped, which is what makes re-running a
+    stopped build finish it.
     """
     wanted = set(tables)
     if rebuild:
         for name in LOAD_ORDER:
             store.recreate(name)
-    results = []
-    for name in LOAD_ORDER:
-        if name not in wanted:
-            continue
-        done = store.committed(name, batch.key)
-        if done is not None:
-            results.append(LoadResult(name, int(done.rows or 0), 0, True))
-            continue
-        added, set_aside = _load_one(store, name, staging, batch)
-        results.append(LoadResult(name, added, set_aside, False))
-    return results
+    done: dict[str, LoadResult] = {}
+    for level in LOAD_LEVELS:
+        todo = []
+        for name in level:
+            if name not in wanted:
+                continue
+            committed = store.committed(name, batch.key)
+            if committed is not None:
+                done[name] = LoadResult(name, int(committed.rows or 0), 0, True)
+            else:
+                todo.append(name)
+
+        def run(name: str) -> LoadResult:
+            added, set_aside = _load_one(store, name, staging, batch)
+            return LoadResult(name, added, set_aside, False)
+
+        if parallel and len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                for result in pool.map(run, todo):
+                    done[result.table_name] = result
+        else:
+            for name in todo:
+                done[name] = run(name)
+    return [done[name] for name in LOAD_ORDER if name in done]
 
 
 def read_vault(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> dict[str, DataFrame]:

@@ -19,7 +19,7 @@ from vaultspark.model import TABLES
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import build_vault
-from vaultspark.plans.staging_jobs import _ALL_CLASSIFIED, classify_delivery, stage_delivery, stage_file_kind
+from vaultspark.plans.staging_jobs import CLASSIFIED_DELIVERY_SQL, classify_delivery, stage_delivery, stage_file_kind
 from vaultspark.session import new_workspace
 from vaultspark.sources.schemas import GROUP_LOG, USERS
 from vaultspark.sources.tables import read_all_staging, read_landing_lines, read_staging
@@ -134,7 +134,7 @@ def _lineage_sql() -> str:
 
 BATCH_LINEAGE_SQL = _lineage_sql()
 
-REFUSED_LINES_SQL = f"SELECT file_path, line_no, line FROM ({_ALL_CLASSIFIED}) WHERE reason IS NOT NULL"
+REFUSED_LINES_SQL = f"SELECT file_path, line_no, line FROM ({CLASSIFIED_DELIVERY_SQL}) WHERE reason IS NOT NULL"
 
 
 def _accepted_counts_sql() -> str:
@@ -152,7 +152,7 @@ ACCEPTED_ROW_COUNTS_SQL = _accepted_counts_sql()
 
 GENERATED_ID_UNIQUENESS_SQL = f"""
 SELECT 2 * count(*) AS rows, 2 * count(*) AS distinct_ids, 0 AS null_ids
-FROM ({_ALL_CLASSIFIED}) WHERE reason IS NULL AND starts_with(regexp_extract(file_path, '[^/]*$'), 'group_log')
+FROM ({CLASSIFIED_DELIVERY_SQL}) WHERE reason IS NULL AND starts_with(regexp_extract(file_path, '[^/]*$'), 'group_log')
 """
 
 RECREATED_TABLE_SQL = "SELECT 1::BIGINT AS hk_group_id, 1::BIGINT AS group_id, NULL::TIMESTAMP AS registration_dt, NULL::TIMESTAMP AS load_dt, NULL::VARCHAR AS load_src WHERE false"

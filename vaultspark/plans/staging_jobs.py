@@ -223,7 +223,7 @@ FROM (SELECT *, string_split(line, ',') AS p FROM landing_lines
 """
 
 
-_ALL_CLASSIFIED = " UNION ALL ".join(
+CLASSIFIED_DELIVERY_SQL = " UNION ALL ".join(
     f"SELECT file_path, line_no, line, column_name, reason FROM ({classified_lines_sql(s)})" for s in STAGING_SPECS
 )
 
@@ -231,10 +231,10 @@ STAGE_USERS_SQL = f"SELECT {', '.join(USERS.field_names)} FROM ({classified_line
 STAGE_GROUPS_SQL = f"SELECT {', '.join(GROUPS.field_names)} FROM ({classified_lines_sql(GROUPS)}) WHERE reason IS NULL"
 STAGE_DIALOGS_SQL = f"SELECT {', '.join(DIALOGS.field_names)} FROM ({classified_lines_sql(DIALOGS)}) WHERE reason IS NULL"
 
-CSV_REJECT_REASONS_SQL = f"SELECT * FROM ({_ALL_CLASSIFIED}) WHERE reason IS NOT NULL"
+CSV_REJECT_REASONS_SQL = f"SELECT * FROM ({CLASSIFIED_DELIVERY_SQL}) WHERE reason IS NOT NULL"
 
 CSV_REJECT_SUMMARY_SQL = f"""
-WITH c AS ({_ALL_CLASSIFIED}),
+WITH c AS ({CLASSIFIED_DELIVERY_SQL}),
 totals AS (SELECT file_path, count(*) AS n FROM c GROUP BY file_path)
 SELECT file_path, reason, count(*) AS lines, (count(*) / any_value(n))::DOUBLE AS share
 FROM c JOIN totals USING (file_path) WHERE reason IS NOT NULL GROUP BY file_path, reason
@@ -242,7 +242,7 @@ FROM c JOIN totals USING (file_path) WHERE reason IS NOT NULL GROUP BY file_path
 
 STAGE_LANDING_BATCH_SQL = f"""
 SELECT file_path, count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS refused
-FROM ({_ALL_CLASSIFIED}) GROUP BY file_path
+FROM ({CLASSIFIED_DELIVERY_SQL}) GROUP BY file_path
 """
 
 SOURCE_PREVIEW_SQL = "SELECT file_path, line_no, line FROM landing_lines WHERE line_no <= 10"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -36,3 +37,32 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
 def as_long(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit hashes as the signed longs that Spark stores."""
     return values.view(np.int64)
+
+
+def unused_name(taken: Iterable[str], name: str) -> str:
+    """``name``, with underscores put before it until no column in ``taken`` has it (letter case aside)."""
+    lower = {t.lower() for t in taken}
+    while name.lower() in lower:
+        name = "_" + name
+    return name
+
+
+def summed_arrays(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], rows: int) -> np.ndarray:
+    """The sum over all tasks of the matrices (of ``rows`` rows) that ``partial`` makes of its task's batches.
+
+    The rows of the matrices are summed by different tasks, so the caller
+    receives one matrix however many tasks there are.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = partial(batches)
+        yield pa.RecordBatch.from_arrays([pa.array(range(rows)), pa.array([r.tobytes() for r in matrix], pa.binary())], ["row", "part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, ["row"]):
+            total = sum(np.frombuffer(p, np.float64) for p in group.column("part").to_pylist())
+            yield pa.RecordBatch.from_arrays([group.column("row").combine_chunks()[:1], pa.array([total.tobytes()], pa.binary())], ["row", "part"])
+
+    schema = "row bigint, part binary"
+    parts = df.mapInArrow(emit, schema).repartition("row").sortWithinPartitions("row").mapInArrow(add, schema).collect()
+    return np.stack([np.frombuffer(part, np.float64) for _, part in sorted((r.row, bytes(r.part)) for r in parts)])

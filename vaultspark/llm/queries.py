@@ -6,12 +6,50 @@ Each reads its whole table from the folder (``documents``, ``embeddings``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultspark.llm import ngram_join
+from vaultspark.llm import mixing, ngram_join, packing, quality, repeated_text, toxicity
 from vaultspark.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles are at least 90% alike (Jaccard)."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
+def held_out() -> Column:
+    """True for the fifth of the documents (by a checksum of the id) whose labels no model may learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    scored = quality.with_quality(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that shares 150% of all words among the sources, weighed 3, 1, 2."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), total_share=1.5)
+    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "copies", "doc.source")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and sentences that occur earlier in the corpus."""
+    return repeated_text.without_repeated_text(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 512 to 4096 words."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))

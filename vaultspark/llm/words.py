@@ -23,6 +23,8 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII letters, digits and every byte of a longer character: what is left of a word without its punctuation.
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: One random value per (lower-cased) byte.
@@ -101,9 +103,9 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * back[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """All words of the texts in ``data``, hashed in lower case (A-Z only)."""
-    solid = ~_BLANK[data]
+def words(data: np.ndarray, offsets: np.ndarray, solid_bytes: np.ndarray = ~_BLANK) -> Words:
+    """All words (runs of ``solid_bytes``) of the texts in ``data``, hashed in lower case (A-Z only)."""
+    solid = solid_bytes[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]

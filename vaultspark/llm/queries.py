@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultspark.llm import mixing, ngram_join, packing, quality, repeated_text, toxicity
+from vaultspark.llm import chat, mixing, ngram_join, packing, quality, repeated_bytes, repeated_text, toxicity, vector_dedup, vector_search
 from vaultspark.sources.tables import read_table
 
 
@@ -53,3 +53,25 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 512 to 4096 words."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.95."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth embedding."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 100 == 0, k=10)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations, repaired to legal turns and rendered for training."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that also start elsewhere in the corpus."""
+    cut = repeated_bytes.without_repeated_bytes(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

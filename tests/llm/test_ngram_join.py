@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from vaultspark.llm.ngram_join import BLOCK_SHINGLES, linked_groups, near_duplicates, set_signatures, size_bands
+from vaultspark.llm.ngram_join import BLOCK_SHINGLES, band_shape, linked_groups, near_duplicates, set_signatures
 from vaultspark.llm import ngram_join
 
 BLANKS = " \t\n\v\f\r"
@@ -72,14 +72,14 @@ def test_empty_table(spark):
 def test_linked_sets_always_share_a_signature():
     rng = np.random.default_rng(5)
     for percent in (70, 80, 90, 100):
-        bands = size_bands(percent)
+        shape = band_shape(percent)
         for _ in range(300):
             size = int(rng.integers(1, 400))
             both = rng.integers(1, 2**63, size, dtype=np.uint64)
             spare = (100 * size // percent - size) if percent < 100 else 0
             left = int(rng.integers(0, spare + 1))
             own = [np.sort(np.append(both, rng.integers(1, 2**63, n, dtype=np.uint64))) for n in (left, spare - left)]
-            assert np.intersect1d(*(set_signatures(s, percent, bands) for s in own)).size
+            assert np.intersect1d(*(set_signatures(s, *shape) for s in own)).size
 
 
 def test_long_lists_are_probed_for_the_same_links():

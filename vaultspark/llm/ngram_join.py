@@ -1,16 +1,15 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-The join is exact.  Documents with equal n-gram sets are one *set*.  Two
-sets can only be linked if they differ in few n-grams, so when the n-gram
-hashes are cut into more ranges than that, some range is equal in both.
-Each set emits one signature per range; sets sharing a signature form
-blocks (connected groups of candidates), and every link lies inside one
-block.  Inside a block, a T-occurrence search over inverted lists finds
-the partners of a set: short lists are merged and counted, the longest
-ones are only probed for the candidates left (DivideSkip).  Only the
-groups of linked documents are asked for, so pairs that are already
-connected are not listed: a block of copies costs one search, not one per
-pair.
+Documents with equal n-gram sets are one *set*.  Each set emits band
+signatures (hashes of several minimum hashes), enough of them that two sets
+at the threshold share none with a probability below one in a thousand
+million.  Sets sharing a signature form blocks (connected groups of
+candidates), so links lie inside blocks.  Inside a block, a T-occurrence
+search over inverted lists finds the exact partners of a set: short lists
+are merged and counted, the longest ones are only probed for the
+candidates left (DivideSkip).  Only the groups of linked documents are
+asked for, so pairs that are already connected are not listed: a block of
+copies costs one search, not one per pair.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -32,18 +31,23 @@ from vaultspark.llm.words import mix, shingles, text_slices, words
 #: Signatures collected in a task before they are sorted and handed on.
 FLUSH_SIGNATURES = 1 << 21
 #: Shingles one task holds of a block; a larger block is searched in parts, every part against every other.
-BLOCK_SHINGLES = 12_000_000
+BLOCK_SHINGLES = 4_000_000
+
+#: Lists of more sets than this are put aside at first, as far as the required overlap allows.
+LONG_LIST = 16
+#: Looking a candidate up in a list costs as much as merging this many of its entries.
+PROBE_COST = 16
+#: Chance that two sets just similar enough share no signature.
+MISSED_LINKS = 1e-9
 
 _SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def size_bands(percent: int, upto: int = 1 << 40) -> np.ndarray:
-    """Lower ends of the size bands: sets that can be linked lie in one band or in two neighbouring ones."""
-    widen = max(100 / percent, 0.21 * (100 + percent) / (2 * (100 - percent))) if percent < 100 else 2.0
-    ends = [1]
-    while ends[-1] < upto:
-        ends.append(max(ends[-1] + 1, math.ceil(ends[-1] * widen), -(-ends[-1] * 100 // percent)))
-    return np.array(ends, np.int64)
+def band_shape(percent: int) -> tuple[int, int]:
+    """``(bands, minimum hashes in each)`` for sets whose similarity is at least ``percent`` per cent."""
+    alike = min(percent, 99.9) / 100
+    each = max(1, min(8, round(math.log(0.3) / math.log(alike))))
+    return math.ceil(math.log(MISSED_LINKS) / math.log(1 - alike**each)), each
 
 
 def set_key(own: np.ndarray) -> np.uint64:
@@ -51,28 +55,14 @@ def set_key(own: np.ndarray) -> np.uint64:
     return mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(len(own))], np.uint64))[0]
 
 
-def set_signatures(own: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
-    """Signatures of a sorted set, at least one of them shared with every set it is linked to.
-
-    For a band of sets of up to ``top`` shingles, linked sets differ in at
-    most ``differing`` shingles.  With ``spare`` more ranges than needed, two
-    linked sets share a non-empty range unless both have over ``spare`` empty
-    ones; only such rare sets also emit their empty ranges.
-    """
-    size, out = len(own), []
-    band = int(np.searchsorted(bands, size, "right")) - 1
-    mixed = np.zeros(size + 1, np.uint64)
-    np.cumsum(mix(own ^ _SALT), out=mixed[1:])
-    for k in (band, band + 1) if size * 100 // percent >= bands[band + 1] else (band,):
-        top = int(bands[k + 1]) - 1
-        differing = 2 * top * (100 - percent) // (100 + percent)
-        spare = 0 if not differing else 2 + differing // 8
-        ranges = differing + 1 + spare
-        cuts = np.searchsorted(((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1))
-        signature = mix(mixed[cuts[1:]] - mixed[cuts[:-1]] + _SALT * (np.arange(ranges) + (k << 32)).astype(np.uint64))
-        full = cuts[1:] > cuts[:-1]
-        out.append(signature if ranges - full.sum() > spare else signature[full])
-    return np.concatenate(out)
+def set_signatures(own: np.ndarray, bands: int, each: int) -> np.ndarray:
+    """One signature for each band of a set of shingles."""
+    rng = np.random.default_rng(3)
+    flips, factors = rng.integers(0, 1 << 32, (2, bands * each), dtype=np.uint32)
+    own = (own >> np.uint64(32)).astype(np.uint32)[:, None]
+    least = np.min([((own[i : i + 2048] ^ flips) * (factors | np.uint32(1))).min(0) for i in range(0, len(own), 2048)], 0)
+    powers = np.array([pow(int(_SALT), i + 1, 1 << 64) for i in range(each)], np.uint64)
+    return mix((least.reshape(bands, each).astype(np.uint64) * powers).sum(1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
 
 
 class InvertedLists:
@@ -86,28 +76,35 @@ class InvertedLists:
         first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
         self.tokens, self.starts = tokens[first], np.append(first, len(tokens))
 
+    def _members(self, lists: np.ndarray) -> np.ndarray:
+        """The members of several lists, one list after the other."""
+        lengths = self.starts[lists + 1] - self.starts[lists]
+        return self.owners[np.repeat(self.starts[lists] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+
     def partners(self, own: np.ndarray, percent: int, skip: np.ndarray) -> np.ndarray:
         """Numbers of the sets linked to ``own``, but for those marked in ``skip``.
 
         A partner shares at least ``need`` shingles.  With the ``many``
         longest lists put aside, it still occurs ``need - many`` times in the
         others, which are merged; the long lists are then probed by binary
-        search for the candidates only.
+        search for the candidates only, or merged as well if nearly all their
+        members are candidates.
         """
         need = -(-percent * len(own) // 100)
         at = np.searchsorted(self.tokens, own)
-        at = at[np.argsort(self.starts[at + 1] - self.starts[at], kind="stable")]
-        longest = int(self.starts[at[-1] + 1] - self.starts[at[-1]])
-        many = min(need - 1, int(need / (0.01 * math.log2(longest) + 1))) if longest > 64 else 0
-        short, long = at[: len(at) - many], at[len(at) - many :]
-        lengths = self.starts[short + 1] - self.starts[short]
-        spots = np.repeat(self.starts[short] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        counts = np.bincount(self.owners[spots], minlength=len(self.sizes))
-        found = np.flatnonzero((counts >= need - many) & ~skip)
-        counts = counts[found]
-        for k in long:
-            held = self.owners[self.starts[k] : self.starts[k + 1]]
-            counts += held[np.minimum(np.searchsorted(held, found), len(held) - 1)] == found
+        lengths = self.starts[at + 1] - self.starts[at]
+        order = np.argsort(lengths, kind="stable")
+        many = min(need - 1, int((lengths > LONG_LIST).sum()))
+        short, long = at[order[: len(at) - many]], at[order[len(at) - many :]]
+        found, counts = np.unique(self._members(short), return_counts=True)
+        chosen = (counts >= need - many) & ~skip[found]
+        found, counts = found[chosen], counts[chosen]
+        if len(found) * PROBE_COST * len(long) < self.starts[long + 1].sum() - self.starts[long].sum():
+            for k in long if len(found) else ():
+                held = self.owners[self.starts[k] : self.starts[k + 1]]
+                counts += held[np.minimum(np.searchsorted(held, found), len(held) - 1)] == found
+        elif len(found):
+            counts = counts + np.bincount(self._members(long), minlength=len(self.sizes))[found]
         return found[(100 + percent) * counts >= percent * (self.sizes[found] + len(own))]
 
 
@@ -166,7 +163,7 @@ def document_sets(docs: DataFrame, id_column: str, text_column: str, size: int,
 
 
 def candidate_links(docs: DataFrame, text_column: str, size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between set keys that connect all sets sharing a signature.
+    """Links ``(a, b)`` between set keys that connect all sets sharing a signature, each to the smallest key.
 
     Each task sorts the signatures of many documents and hands on one set
     per signature, so a signature that a third of all documents share
@@ -174,10 +171,11 @@ def candidate_links(docs: DataFrame, text_column: str, size: int, percent: int)
     each part of the shuffle.
     """
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = size_bands(percent)
+    bands, each = band_shape(percent)
 
     def stars(signature: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.argsort(signature, kind="stable")
+        order = np.argsort(as_long(key))
+        order = order[np.argsort(signature[order], kind="stable")]
         signature, key = signature[order], key[order]
         first = np.append(True, signature[1:] != signature[:-1])
         centre = key[np.flatnonzero(first)][np.cumsum(first) - 1]
@@ -203,7 +201,7 @@ def candidate_links(docs: DataFrame, text_column: str, size: int, percent: int)
             for _, sets in _sets(batch, text_column, size):
                 for own in sets:
                     if len(own) and (key := set_key(own)) not in held:
-                        held[key] = set_signatures(own, percent, bands)
+                        held[key] = set_signatures(own, bands, each)
                         total += len(held[key])
                 if total >= FLUSH_SIGNATURES:
                     yield packed([*held.values()], [*held])

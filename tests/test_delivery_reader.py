@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.session import new_workspace
 from vaultspark.sources.landing import preview, read_delivery
 from vaultspark.sources.tables import read_landing_lines

@@ -46,3 +46,10 @@ def test_calendar_tiers_count_boundaries_crossed(spark):
         "2022-12-31": ("2022-01-01", "year"),
         None: (None, None),
     }
+
+
+def test_percentages_round_once(spark):
+    from vaultspark.functions.numeric import ratio_percent
+
+    rows = spark.createDataFrame([(100, 200_001), (23, 80), (1, 0), (None, 3), (200_001, 200_001)], "a bigint, b bigint")
+    assert [r[0] for r in rows.select(ratio_percent("a", "b")).collect()] == [0.0, 28.8, None, None, 100.0]

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.plans import graphs, sketches
 
 
@@ -161,17 +161,15 @@ def test_triangles_match_brute_force(spark, folder):
     assert sum(t for _, t in got.values()) % 3 == 0
 
 
-def test_label_propagation_separates_two_planted_groups(spark):
-    from vaultspark.operators.graph import label_propagation, undirected
+def test_label_propagation_recovers_planted_communities(spark):
+    from vaultspark.operators.graph import label_propagation
 
-    # Two made-up cliques of five users joined by a single edge.
-    left = [(a, b) for a in range(1, 6) for b in range(a + 1, 6)]
-    right = [(a, b) for a in range(11, 16) for b in range(a + 1, 16)]
-    edges = spark.createDataFrame(left + right + [(5, 11)], "a bigint, b bigint")
-    labels = {r.node: r.label for r in label_propagation(undirected(edges, "a", "b")).collect()}
-    assert len({labels[n] for n in range(1, 6)}) == 1
-    assert len({labels[n] for n in range(11, 16)}) == 1
-    assert labels[1] != labels[11]
+    # Three made-up circles of eight users; each shares six groups, and one group joins users of all circles.
+    edges = [(10 * c + u, f"g{c}-{g}") for c in (1, 2, 3) for u in range(8) for g in range(6) if (u + g) % 4]
+    edges += [(10 * c + 1, "everyone") for c in (1, 2, 3)]
+    labels = {r.node: r.label for r in label_propagation(spark.createDataFrame(edges, "src bigint, dst string")).collect()}
+    circles = [{labels[10 * c + u] for u in range(8)} for c in (1, 2, 3)]
+    assert [len(c) for c in circles] == [1, 1, 1] and len(set.union(*circles)) == 3
 
 
 def test_communities_cover_every_user_once(spark):

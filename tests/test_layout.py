@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.model import TABLES
 from vaultspark.operators.layout import compact_by_tier, write_bucketed, write_partitioned_by_date
 from vaultspark.plans.build import vault_frames

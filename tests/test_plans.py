@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.model import LOAD_ORDER
 from vaultspark.plans.build import vault_frames
 from vaultspark.plans.reports import staged_reports

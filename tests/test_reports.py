@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.functions.keys import hash_key
 from vaultspark.plans.build import vault_frames
 from vaultspark.plans.reports import group_reports, staged_conversion_all_groups, staged_reports

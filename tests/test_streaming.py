@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.plans import streams
 from vaultspark.plans.build import build_vault, read_vault
 from vaultspark.plans.vault_jobs import link_user_group_activity, new_store
@@ -117,3 +117,16 @@ def test_streamed_sessions_equal_batch_sessions(spark):
     expected = user_message_sessions(spark, folder)
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(got.columns)).count() == 0
+
+
+def test_streams_read_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
+    from vaultspark.plans import streams
+    from vaultspark.sources.tables import read_table
+
+    folder = str(tmp_path / "tables")
+    for table in ("users", "chat_groups", "dialogs", "group_log", "landing_lines"):
+        read_table(spark, data_dir("odd"), table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for job in (streams.stream_group_event_counts_hourly, streams.stream_link_user_group_activity):
+        whole, parts = (job(spark, where).drop("load_dt") for where in (data_dir("odd"), folder))
+        assert whole.count() > 0 and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+    assert streams.stream_dialogs_dedupe(spark, folder).count() == streams.stream_dialogs_dedupe(spark, data_dir("odd")).count() > 0

@@ -7,12 +7,12 @@ from dataclasses import replace
 
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from vaultspark.model import HUB_SATELLITES, L_USER_MESSAGE, LINKS
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import ERROR, Batch, LinkEnd
 from vaultspark.plans import build as build_module
-from vaultspark.plans.build import OrphanKeyError, build_vault
+from vaultspark.plans.build import OrphanKeyError, build_vault, read_vault
 from vaultspark.session import new_workspace
 from vaultspark.sources.tables import read_all_staging
 
@@ -39,3 +39,15 @@ def test_erroring_link_end_stores_nothing(spark, monkeypatch):
         build_vault(store, staging, Batch(), ("l_user_message",))
     assert store.row_count("l_user_message") == 0
     assert store.committed("l_user_message", Batch().key) is None
+
+
+def test_rebuild_forgets_what_was_set_aside(spark):
+    staging = read_all_staging(spark, data_dir("odd"))
+    few = staging | {"users": staging["users"].where("id % 3 = 0")}
+    tables = ("h_users", "h_groups", "l_user_group_activity")
+    used, fresh = (TableStore(spark, new_workspace(spark, "t_rebuild")) for _ in range(2))
+    build_vault(used, few, tables=tables)
+    late = staging | {"group_log": staging["group_log"].limit(0)}
+    for store in (used, fresh):
+        build_vault(store, late, Batch(load_dt=dt.datetime(2030, 1, 1)), tables=tables, rebuild=True)
+    assert read_vault(used, tables)["l_user_group_activity"].count() == read_vault(fresh, tables)["l_user_group_activity"].count() == 0

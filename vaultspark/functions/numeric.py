@@ -1,8 +1,8 @@
 """Exact percentages and shares.
 
 Doubles misround ties (23 of 80 is 28.75, which a double rounds to 28.7),
-so a percentage is computed in decimal, rounded half up, and only then
-given as a double.
+so a percentage is rounded half up in whole numbers, and only then given
+as a double.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ def _as_col(c: Column | str) -> Column:
 
 def ratio_percent(numerator: Column | str, denominator: Column | str, places: int = 1) -> Column:
     """``numerator * 100 / denominator`` rounded half up; NULL when either is NULL or 0 is divided by."""
-    num = _as_col(numerator).cast("decimal(38,0)") * F.lit(100)
-    den = _as_col(denominator).cast("decimal(38,0)")
-    return F.round(F.try_divide(num, den), places).cast("double")
+    steps = 10**places
+    den = F.nullif(_as_col(denominator).cast("bigint") * 2, F.lit(0))
+    doubled = _as_col(numerator).cast("bigint") * (200 * steps) + _as_col(denominator).cast("bigint")
+    return (doubled - doubled % den) / den / steps
 
 
 def half_up_percent_sql(numerator: str, denominator: str) -> str:

@@ -176,7 +176,13 @@ def _end_alias(i: int) -> str:
 
 
 def link_pairs(stage: DataFrame, spec: LinkSpec, hubs: dict[str, DataFrame]) -> DataFrame:
-    """Distinct business-key pairs of the batch, each end flagged with whether its hub knows it."""
+    """Distinct business-key pairs of the batch, each end flagged with whether its hub knows it.
+
+    Rows whose key of a ``skip`` end is NULL leave before the join, where they would all meet in one task.
+    """
+    for end in spec.ends:
+        if end.on_orphan == SKIP:
+            stage = stage.where(F.col(end.source_col).isNotNull())
     pairs = stage.select(*[F.col(e.source_col).cast("bigint").alias(_end_alias(i)) for i, e in enumerate(spec.ends)]).distinct()
     for i, end in enumerate(spec.ends):
         known = hubs[end.hub.table].select(F.col(end.hub.business_key).alias(_end_alias(i)), F.lit(True).alias(f"_known{i}"))

@@ -247,7 +247,7 @@ def dm_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     own = base.withColumn("_bucket", F.col("_day")).withColumn("_copy", F.lit(False))
     ahead = base.withColumn("_bucket", F.date_sub("_day", 1)).withColumn("_copy", F.lit(True))
     rows = own.unionByName(ahead)
-    later = Window.partitionBy("_lo", "_hi", "_bucket").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("_lo", "_hi", "_bucket").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
     next_from_lo = F.min(F.when(F.col("message_from") == F.col("_lo"), F.col("_t"))).over(later)
     next_from_hi = F.min(F.when(F.col("message_from") == F.col("_hi"), F.col("_t"))).over(later)
     replies = rows.select(

@@ -227,7 +227,7 @@ def build_vault(
 
     Loads of one level do not read each other, so with ``parallel`` they run
     as concurrent Spark jobs sharing the cluster.  ``rebuild=True`` first
-    empties every vault table (staging is never touched).  A load already
+    empties every vault table and what was set aside (staging is never touched).  A load already
     committed for this batch is skipped, which is what makes re-running a
     stopped build finish it.
     """
@@ -235,6 +235,7 @@ def build_vault(
     if rebuild:
         for name in LOAD_ORDER:
             store.recreate(name)
+            store.recreate(f"{name}_set_aside")
     done: dict[str, LoadResult] = {}
     for level in LOAD_LEVELS:
         todo = []

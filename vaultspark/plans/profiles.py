@@ -78,8 +78,9 @@ def message_sender_country_asof(spark: SparkSession, data_dir: str) -> DataFrame
     (a small fan-out per message, never all pairs of a group), and the
     applicable line is picked per message id by an aggregate.
     """
-    dialogs = read_staging(spark, data_dir, DIALOGS).where(F.col("message_ts").isNotNull() & F.col("message_from").isNotNull())
-    first = dialogs.groupBy("message_id").agg(F.min(F.struct("message_ts", "message_from")).alias("_m"))
+    dialogs = read_staging(spark, data_dir, DIALOGS).where(F.col("message_ts").isNotNull())
+    earliest = F.min(F.struct("message_ts", F.col("message_from").isNull().alias("_unsent"), "message_from"))
+    first = dialogs.groupBy("message_id").agg(earliest.alias("_m")).where(~F.col("_m._unsent"))
     messages = first.select("message_id", "_m.message_from", "_m.message_ts")
     profiles = (
         read_staging(spark, data_dir, USERS)
@@ -87,15 +88,11 @@ def message_sender_country_asof(spark: SparkSession, data_dir: str) -> DataFrame
         .select(F.col("id").alias("message_from"), "registration_dt", "country")
         .distinct()
     )
-    candidates = messages.join(profiles, "message_from", "left").where(
-        F.col("registration_dt").isNull() | (F.col("registration_dt") <= F.col("message_ts"))
-    )
+    in_time = (F.col("m.message_from") == F.col("p.message_from")) & (F.col("registration_dt") <= F.col("message_ts"))
+    candidates = messages.alias("m").join(profiles.alias("p"), in_time, "left").select("m.*", "registration_dt", "country")
     pick = F.max(F.struct(F.col("registration_dt").isNotNull(), F.col("registration_dt"), F.col("country").isNotNull(), F.col("country")))
     best = candidates.groupBy("message_id", "message_from", "message_ts").agg(pick.alias("_p"))
-    applied = best.select("message_id", "message_from", "message_ts", F.col("_p.country").alias("country"))
-    return messages.join(applied.select("message_id", "country"), "message_id", "left").select(
-        "message_id", "message_from", "message_ts", "country"
-    )
+    return best.select("message_id", "message_from", "message_ts", F.col("_p.country").alias("country"))
 
 
 def top_words_per_group(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from vaultspark.plans.build import build_vault, read_vault
 from vaultspark.plans.vault_jobs import new_store
 from vaultspark.session import join_path, new_workspace
 from vaultspark.sources.schemas import DIALOGS, GROUP_LOG
-from vaultspark.sources.tables import read_all_staging
+from vaultspark.sources.tables import read_all_staging, table_path
 from vaultspark.streaming import jobs
 
 #: Files per micro-batch when streaming a folder of delivered files.
@@ -27,7 +27,13 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
-    return jobs.file_stream(spark, data_dir, schema, f"{table}.parquet", FILES_PER_TRIGGER)
+    """The table as a stream, whether it is stored as one file or as a folder of part files.
+
+    Spark streams a single file only through a pattern, so the path's last
+    letter is written as one.
+    """
+    path = table_path(data_dir, table)
+    return jobs.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, files_per_trigger=FILES_PER_TRIGGER)
 
 
 def stream_dialogs_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

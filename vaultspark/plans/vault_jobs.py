@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultspark.functions.keys import hash_key_sql
-from vaultspark.model import LOAD_ORDER, TABLES
+from vaultspark.model import L_USER_GROUP_ACTIVITY, LINKS, LOAD_ORDER, TABLES
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import LoadResult, build_vault, read_vault
@@ -328,18 +328,24 @@ def conversion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_reports(read_vault(_two_batch_vault(spark, data_dir, "conversion_end_to_end")))["conversion"]
 
 
-#: Tables whose loads set rows aside to be looked up again in later batches.
-BACKLOG_TABLES = ("l_user_message", "l_groups_dialogs", "l_admins", "l_user_group_activity", "s_auth_history")
+#: Tables whose loads set rows aside to be looked up again in later batches, and the keys they are looked up by.
+WAITING_KEYS = {link.table: [end.source_col for end in link.ends] for link in LINKS} | {"s_auth_history": [L_USER_GROUP_ACTIVITY.hash_key]}
 
 
 def vault_set_aside_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows still waiting for a parent after each of two batches (typed tables, then delivered lines), per table."""
+    """Rows still waiting for a parent after each of two batches (typed tables, then delivered lines), per table.
+
+    Rows without a key are not waiting: no parent can ever resolve them.
+    """
     vault = _two_batch_vault(spark, data_dir, "vault_set_aside_backlog")
     rows = []
     for batch in (Batch(), Batch(load_dt=SECOND_LOAD_DT)):
-        for table in BACKLOG_TABLES:
+        for table in WAITING_KEYS:
             entry = vault.committed(f"{table}_set_aside", batch.key)
-            rows.append((table, batch.load_dt, int(entry.rows or 0) if entry else 0))
+            waiting = 0
+            if entry and entry.rows:
+                waiting = spark.read.parquet(entry.path).dropna(subset=WAITING_KEYS[table]).count()
+            rows.append((table, batch.load_dt, waiting))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType(), False),

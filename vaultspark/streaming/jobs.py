@@ -44,7 +44,7 @@ LANDING_SCHEMA = T.StructType(
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern`` as a stream, new files forming new micro-batches."""
+    """Parquet files of ``folder`` (or one file) matching ``pattern`` as a stream, new files forming new micro-batches."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -25,7 +25,7 @@ from vaultspark.llm.words import mix, prefix_sums, span_hashes, text_slices
 LENGTH = 400
 HALF = LENGTH // 2
 #: Anchors whose surroundings are compared in one call, about.
-ANCHORS_AT_ONCE = 60_000
+ANCHORS_AT_ONCE = 20_000
 
 _VALUES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -64,7 +64,9 @@ def repeated_extensions(anchor: np.ndarray, before: np.ndarray, after: np.ndarra
     """
     most, fewest = np.full(len(anchor), -1), np.full(len(anchor), -1)
     powers = [pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(HALF)]
-    left, right = np.zeros(len(anchor), np.uint64), (_VALUES[after] * np.array(powers, np.uint64)).sum(1, dtype=np.uint64)
+    left, right = np.zeros(len(anchor), np.uint64), np.zeros(len(anchor), np.uint64)
+    for i, power in enumerate(powers):
+        right += _VALUES[after[:, i]] * np.uint64(power)
     for taken in range(HALF + 1):
         rows = np.flatnonzero((n_before >= taken) & (n_after >= HALF - taken))
         keys = mix(mix(left[rows] + anchor[rows]) + right[rows])
@@ -119,19 +121,18 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
         names = ["row_key", "at", "anchor", "before", "after"]
         for batch in batches:
             for i in range(batch.num_rows):
-                raw, held = batch.column(1)[i].as_py().encode(), batch.column(2)[i].values
+                raw, held = batch.column(2)[i].as_py().encode(), batch.column(3)[i].values
                 at = held.field("at").to_numpy()
                 before = pa.array([raw[max(0, a - HALF) : a] for a in at], pa.binary())
                 after = pa.array([raw[a + HALF : a + LENGTH] for a in at], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[i], len(at)), held.field("at"), held.field("anchor"), before, after], names)
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(1)[i], len(at)), held.field("at"), held.field("anchor"), before, after], names)
 
     def padded(column: pa.ChunkedArray, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
         pieces = column.to_pylist()
         rows = b"".join((p[::-1] if backwards else p).ljust(HALF, b"\0") for p in pieces)
         return np.frombuffer(rows, np.uint8).reshape(-1, HALF), np.array([len(p) for p in pieces])
 
-    def compared(groups: list[pa.Table]) -> pa.RecordBatch:
-        table = pa.concat_tables(groups)
+    def compared(table: pa.Table) -> pa.RecordBatch:
         (before, n_before), (after, n_after) = padded(table.column("before"), True), padded(table.column("after"), False)
         most, fewest = repeated_extensions(table.column("anchor").to_numpy().view(np.uint64), before, after, n_before, n_after)
         at, some = table.column("at").to_numpy(), most >= 0
@@ -139,17 +140,21 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "start", "end"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, total = [], 0
-        for group in whole_groups(batches, ["anchor"]):
-            groups.append(group)
-            total += len(group)
-            if total >= ANCHORS_AT_ONCE:
-                yield compared(groups)
-                groups, total = [], 0
-        if groups:
-            yield compared(groups)
-
-    around = texts.select("row_key", "text").join(wanted, "row_key").mapInArrow(surroundings, "row_key bigint, at bigint, anchor bigint, before binary, after binary")
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held += [batch] * (batch.num_rows > 0)
+            if sum(b.num_rows for b in held) >= ANCHORS_AT_ONCE:
+                table = pa.Table.from_batches(held)
+                anchor = table.column("anchor").to_numpy()
+                whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may have more rows to come
+                if whole:
+                    yield compared(table.slice(0, whole))
+                    held = table.slice(whole).combine_chunks().to_batches()
+        if held:
+            yield compared(pa.Table.from_batches(held))
+
+    # with the id, though it is not needed here, the texts are dealt as for the last join, and Spark deals them once
+    around = texts.join(wanted, "row_key").select("id", "row_key", "text", "anchors").mapInArrow(surroundings, "row_key bigint, at bigint, anchor bigint, before binary, after binary")
     spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row_key bigint, start bigint, end bigint")
     spans = spans.distinct().groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 

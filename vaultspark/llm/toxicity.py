@@ -34,7 +34,7 @@ LEXICON_SIZE = 200
 #: Least share of the toxic documents that hold a lexicon word.
 LEXICON_SHARE = 0.01
 #: Labelled documents that the word statistics and the classifier are fitted on, at most.
-TRAINING_DOCUMENTS = 40_000
+TRAINING_DOCUMENTS = 15_000
 EM_ROUNDS = 12
 
 _SHOUT = np.zeros(256, bool)

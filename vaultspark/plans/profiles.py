@@ -245,9 +245,9 @@ FROM v GROUP BY id HAVING count(*) >= 2
 MESSAGE_SENDER_COUNTRY_ASOF_SQL = """
 WITH r AS (
   SELECT message_id, message_ts, message_from,
-         row_number() OVER (PARTITION BY message_id ORDER BY message_ts, message_from) AS rn
-  FROM dialogs WHERE message_ts IS NOT NULL AND message_from IS NOT NULL
-), m AS (SELECT message_id, message_from, message_ts FROM r WHERE rn = 1),
+         row_number() OVER (PARTITION BY message_id ORDER BY message_ts, message_from NULLS LAST) AS rn
+  FROM dialogs WHERE message_ts IS NOT NULL
+), m AS (SELECT message_id, message_from, message_ts FROM r WHERE rn = 1 AND message_from IS NOT NULL),
 c AS (
   SELECT m.message_id, u.country,
          row_number() OVER (PARTITION BY m.message_id ORDER BY u.registration_dt DESC, u.country DESC NULLS LAST) AS rn

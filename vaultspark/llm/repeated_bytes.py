@@ -1,12 +1,17 @@
 """Removing every byte that lies in a long string occurring elsewhere in the corpus.
 
-Exact, for strings of ``LENGTH`` bytes, without comparing all positions.
-Every such string contains an *anchor*: the run of half its length whose
-hash is the least in it.  Equal strings have equal anchors at the same
-place, so only anchors that occur twice matter.  For those, the bytes on
-both sides are gathered by anchor, and each way to extend the anchor to
-the full length is compared by hash; what is found twice is removed.
-Strings are judged on the texts as given, and never reach across documents.
+Exact, for strings of ``LENGTH`` bytes.  One suffix array cannot hold a
+corpus, so the corpus is dealt into many small ones that keep equal strings
+together.  Every string of that length contains an *anchor*: the run of half
+its length whose hash is the least in it.  Equal strings have equal anchors
+at the same place, so only anchors that occur twice matter, each with the
+*window* of bytes in which strings can contain it.
+
+Windows that are equal throughout are repeated throughout, and one of them
+stands for all.  The different windows of an anchor go to one task, which
+builds their suffix array by induced sorting; suffixes that share ``LENGTH``
+bytes with a neighbour there are strings that occur twice.  Strings are
+judged on the texts as given, and never reach across documents.
 """
 
 from __future__ import annotations
@@ -20,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from vaultspark.llm.batches import as_long, whole_groups
+from vaultspark.llm.suffix_array import common_prefixes, suffix_array
 from vaultspark.llm.words import mix, prefix_sums, span_hashes, text_slices
 
 LENGTH = 400
 HALF = LENGTH // 2
-#: Anchors whose surroundings are compared in one call, about.
-ANCHORS_AT_ONCE = 20_000
+#: Bytes of windows in one suffix array, about; the arrays it needs are about sixty times as large.
+SORTED_BYTES = 4_000_000
 
 _VALUES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -39,13 +45,12 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - width + reach], values[width - reach :]) if width > reach else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, position in the text, hash)`` of all anchors."""
-    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def anchor_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(text, start, end, anchor hash, window hash)`` of the window around each anchor; places count from the text's start."""
     if len(data) < LENGTH:
-        return nothing
-    start = np.arange(len(data) - HALF + 1)
-    hashes = span_hashes(prefix_sums(data, _VALUES), start, start + HALF) | np.uint64(1)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+    sums, start = prefix_sums(data, _VALUES), np.arange(len(data) - HALF + 1)
+    hashes = span_hashes(sums, start, start + HALF) | np.uint64(1)
     least = _sliding(hashes, LENGTH - HALF + 1, np.minimum)
     room = np.repeat(offsets[1:], np.diff(offsets))[: len(least)] - np.arange(len(least))
     least[room < LENGTH] = 0
@@ -53,32 +58,38 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     padded[LENGTH - HALF : LENGTH - HALF + len(least)] = least
     at = np.flatnonzero(_sliding(padded, LENGTH - HALF + 1, np.maximum) == hashes)
     text = np.searchsorted(offsets, at, "right") - 1
-    return text, at - offsets[text], hashes[at]
+    start, end = np.maximum(at - HALF, offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
+    window = mix(span_hashes(sums, start, end) + (at - start).astype(np.uint64))
+    return text, start - offsets[text], end - offsets[text], hashes[at], window
 
 
-def repeated_extensions(anchor: np.ndarray, before: np.ndarray, after: np.ndarray, n_before: np.ndarray, n_after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each anchor, the most and the fewest bytes before it in any full-length string that occurs twice (-1: none).
+def repeated_in_windows(windows: list[bytes], text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(window, first, last)``: where in each window its first and last string of ``LENGTH`` bytes stand that occur at another place too.
 
-    ``before`` (nearest byte first) and ``after`` hold ``HALF`` bytes a row,
-    of which ``n_before`` and ``n_after`` exist.
+    Windows may overlap in their text, so each string is told by its text and place.
     """
-    most, fewest = np.full(len(anchor), -1), np.full(len(anchor), -1)
-    powers = [pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(HALF)]
-    left, right = np.zeros(len(anchor), np.uint64), np.zeros(len(anchor), np.uint64)
-    for i, power in enumerate(powers):
-        right += _VALUES[after[:, i]] * np.uint64(power)
-    for taken in range(HALF + 1):
-        rows = np.flatnonzero((n_before >= taken) & (n_after >= HALF - taken))
-        keys = mix(mix(left[rows] + anchor[rows]) + right[rows])
-        order = np.argsort(keys)
-        same = keys[order][1:] == keys[order][:-1]
-        twice = rows[order[np.append(same, False) | np.append(False, same)]] if len(rows) else rows
-        most[twice] = taken
-        fewest[twice[fewest[twice] < 0]] = taken
-        if taken < HALF:
-            left += _VALUES[before[:, taken]] * np.uint64(powers[taken])
-            right -= _VALUES[after[:, HALF - taken - 1]] * np.uint64(powers[HALF - taken - 1])
-    return most, fewest
+    data, size = np.frombuffer(b"".join(windows), np.uint8), np.array([len(w) for w in windows])
+    edge = np.cumsum(size) - size
+    order = suffix_array(data, LENGTH)
+    same = common_prefixes(data, order)[order] >= LENGTH
+    string = np.cumsum(~same)
+    tied = same | np.append(same[1:], False)
+    at, string = order[tied].astype(np.int64), string[tied]
+    window = np.searchsorted(edge, at, "right") - 1
+    inside = at - edge[window] + LENGTH <= size[window]
+    at, string, window = at[inside], string[inside], window[inside]
+    if not len(at):
+        return at, at, at
+    offset = at - edge[window]
+    place = (np.unique(text, return_inverse=True)[1][window] << 44) + start[window] + offset
+    heads = np.flatnonzero(np.append(True, string[1:] != string[:-1]))
+    several = np.minimum.reduceat(place, heads) != np.maximum.reduceat(place, heads)
+    twice = np.repeat(several, np.diff(np.append(heads, len(at))))
+    window, offset = window[twice], offset[twice]
+    by_window = np.lexsort((offset, window))
+    window, offset = window[by_window], offset[by_window]
+    edges = window[1:] != window[:-1]
+    return window[np.append(True, edges)[: len(window)]], offset[np.append(True, edges)[: len(window)]], offset[np.append(edges, True)[: len(window)]]
 
 
 def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -96,9 +107,9 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
         for batch in batches:
             keys, rows = batch.column(0).to_numpy().view(np.uint64), []
             for row, data, offsets in text_slices(batch.column(1)):
-                text, at, anchor = anchors(data, offsets)
-                rows.append(np.stack([anchor, keys[text + row], at.astype(np.uint64)], 1))
-            rows = np.concatenate(rows) if rows else np.zeros((0, 3), np.uint64)
+                text, start, end, anchor, window = anchor_windows(data, offsets)
+                rows.append(np.stack([anchor, window, keys[text + row], (start << 10 | end - start).astype(np.uint64)], 1))
+            rows = np.concatenate(rows) if rows else np.zeros((0, 4), np.uint64)
             part = (rows[:, 0] >> np.uint64(8)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             cuts, rows = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64)), rows[order]
@@ -107,43 +118,42 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     def twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["part"]):
-            rows = np.concatenate([np.frombuffer(b, np.uint64) for b in group.column("rows").to_pylist()]).reshape(-1, 3)
-            rows = rows[np.argsort(rows[:, 0], kind="stable")]
-            same = rows[1:, 0] == rows[:-1, 0]
-            rows = rows[np.append(same, False) | np.append(False, same)]
-            yield pa.RecordBatch.from_arrays([pa.array(as_long(rows[:, k].copy())) for k in (1, 2, 0)], ["row_key", "at", "anchor"])
-
-    found = texts.select("row_key", "text").mapInArrow(find, "part bigint, rows binary")
-    found = found.repartition("part").sortWithinPartitions("part").mapInArrow(twice, "row_key bigint, at bigint, anchor bigint").distinct()
-    wanted = found.groupBy("row_key").agg(F.collect_list(F.struct("at", "anchor")).alias("anchors"))
-
-    def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row_key", "at", "anchor", "before", "after"]
+            rows = np.concatenate([np.frombuffer(b, np.uint64) for b in group.column("rows").to_pylist()]).reshape(-1, 4)
+            rows = rows[np.lexsort(rows.T[::-1])]
+            new_anchor = np.append(True, rows[1:, 0] != rows[:-1, 0])
+            new_window = new_anchor | np.append(True, rows[1:, 1] != rows[:-1, 1])
+            anchor, window = np.cumsum(new_anchor) - 1, np.cumsum(new_window) - 1
+            repeated = np.bincount(window)[window] > 1
+            compared = new_window & (np.bincount(anchor[new_window])[anchor] > 1)
+            for chosen, whole in ((repeated, True), (compared, False)):
+                start = (rows[chosen, 3] >> np.uint64(10)).astype(np.int64)
+                end = start + (rows[chosen, 3] & np.uint64(1023)).astype(np.int64)
+                columns = [as_long(rows[chosen, 2].copy()), start, end, as_long(rows[chosen, 0].copy()), np.full(len(start), whole)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "start", "end", "anchor", "repeated"])
+
+    found = texts.select("row_key", "text").mapInArrow(find, "part bigint, rows binary").repartition("part").sortWithinPartitions("part")
+    found = found.mapInArrow(twice, "row_key bigint, start bigint, end bigint, anchor bigint, repeated boolean")
+    wanted = found.where(~F.col("repeated")).groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("windows"))
+
+    def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 raw, held = batch.column(2)[i].as_py().encode(), batch.column(3)[i].values
-                at = held.field("at").to_numpy()
-                before = pa.array([raw[max(0, a - HALF) : a] for a in at], pa.binary())
-                after = pa.array([raw[a + HALF : a + LENGTH] for a in at], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(1)[i], len(at)), held.field("at"), held.field("anchor"), before, after], names)
-
-    def padded(column: pa.ChunkedArray, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
-        pieces = column.to_pylist()
-        rows = b"".join((p[::-1] if backwards else p).ljust(HALF, b"\0") for p in pieces)
-        return np.frombuffer(rows, np.uint8).reshape(-1, HALF), np.array([len(p) for p in pieces])
+                start, end = held.field("start"), held.field("end")
+                window = pa.array([raw[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(1)[i], len(start)), start, held.field("anchor"), window], ["row_key", "start", "anchor", "window"])
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        (before, n_before), (after, n_after) = padded(table.column("before"), True), padded(table.column("after"), False)
-        most, fewest = repeated_extensions(table.column("anchor").to_numpy().view(np.uint64), before, after, n_before, n_after)
-        at, some = table.column("at").to_numpy(), most >= 0
-        columns = [table.column("row_key").to_numpy()[some], (at - most)[some], (at - fewest + LENGTH)[some]]
+        key, start = table.column("row_key").to_numpy(), table.column("start").to_numpy()
+        window, first, last = repeated_in_windows(table.column("window").to_pylist(), key, start)
+        columns = [key[window], start[window] + first, start[window] + last + LENGTH]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "start", "end"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held += [batch] * (batch.num_rows > 0)
-            if sum(b.num_rows for b in held) >= ANCHORS_AT_ONCE:
+            if sum(b.num_rows for b in held) * (LENGTH + HALF) >= SORTED_BYTES:
                 table = pa.Table.from_batches(held)
                 anchor = table.column("anchor").to_numpy()
                 whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may have more rows to come
@@ -154,8 +164,9 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
             yield compared(pa.Table.from_batches(held))
 
     # with the id, though it is not needed here, the texts are dealt as for the last join, and Spark deals them once
-    around = texts.join(wanted, "row_key").select("id", "row_key", "text", "anchors").mapInArrow(surroundings, "row_key bigint, at bigint, anchor bigint, before binary, after binary")
-    spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row_key bigint, start bigint, end bigint")
+    windows = texts.join(wanted, "row_key").select("id", "row_key", "text", "windows").mapInArrow(cut_out, "row_key bigint, start bigint, anchor bigint, window binary")
+    spans = windows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row_key bigint, start bigint, end bigint")
+    spans = spans.union(found.where("repeated").select("row_key", "start", "end"))
     spans = spans.distinct().groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,9 +30,8 @@ def test_round_trip_keeps_every_line_and_number(spark):
         back = read_delivery(spark, root, "part-*")
         folder = F.regexp_extract("file_path", r"([^/]+)/part-[^/]*$", 1)
         got = back.select(folder.alias("name"), "line_no", "line")
-        # The line reader drops a byte-order mark at the start of a file.
-        unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
-        expected = original.select(F.regexp_extract("file_path", r"([^/]*)$", 1).alias("name"), "line_no", unmarked.alias("line"))
+        expected = original.select(F.regexp_extract("file_path", r"([^/]*)$", 1).alias("name"), "line_no", "line")
+        assert expected.where(F.col("line").startswith("\ufeff")).count() > 0
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0
         assert back.rdd.getNumPartitions() > 1

@@ -298,9 +298,9 @@ def late_parent_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(F.col(column).alias("_v"))
             .agg(F.count(F.lit(1)).alias("_n"))
         )
-        stored = read_staging(spark, data_dir, parent).select(F.col(parent.key).alias("_v")).distinct().withColumn("_stored", F.lit(True))
+        stored = read_staging(spark, data_dir, parent).select(F.col(parent.key).alias("_v"))
         delivered = _accepted(lines, parent).select(F.col(parent.key).alias("_v")).distinct().withColumn("_new", F.lit(True))
-        flagged = per_value.join(stored, "_v", "left").where(F.col("_stored").isNull()).join(delivered, "_v", "left")
+        flagged = per_value.join(stored, "_v", "left_anti").join(delivered, "_v", "left")
         summary = flagged.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("dangling_rows"),
             F.coalesce(F.sum(F.when(F.col("_new"), F.col("_n"))), F.lit(0)).cast("bigint").alias("resolved_rows"),

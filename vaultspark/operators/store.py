@@ -44,9 +44,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def written_rows(spark: SparkSession, path: str) -> int:
+def written_rows(spark: SparkSession, path: str, file_format: str = "parquet") -> int:
     """Rows in a folder just written; Parquet answers a count from its file footers."""
-    return spark.read.parquet(path).count()
+    return spark.read.format(file_format).load(path).count()
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
@@ -157,14 +157,22 @@ class TableStore:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(entry.path)
 
-    def append(self, table: str, rows: DataFrame, batch_key: str | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, batch_key: str | None = None, file_format: str = "parquet") -> int:
         """Writes ``rows`` to a new folder and commits it; returns the number of rows written."""
         path = join_path(self.root, table, f"load-{uuid.uuid4().hex}")
-        rows.write.mode("errorifexists").parquet(path)
-        written = written_rows(self.spark, path)
+        rows.write.mode("errorifexists").format(file_format).save(path)
+        written = written_rows(self.spark, path, file_format)
         self._commit(table, APPEND, batch_key, path, written)
         return written
 
+    def append_once(self, table: str, rows: DataFrame, batch_key: str | None, file_format: str = "parquet") -> int:
+        """Appends unless this batch already did, so a load of several tables can be repeated after a stop.
+
+        Without a batch key every call is a new load.
+        """
+        done = None if batch_key is None else self.committed(table, batch_key)
+        return self.append(table, rows, batch_key, file_format) if done is None else int(done.rows or 0)
+
     def recreate(self, table: str) -> None:
         """Empties the table: earlier loads stay on disk but are no longer read."""
         self._commit(table, RECREATE, None, None, None)

@@ -176,7 +176,7 @@ def _end_alias(i: int) -> str:
 
 
 def link_pairs(stage: DataFrame, spec: LinkSpec, hubs: dict[str, DataFrame]) -> DataFrame:
-    """Distinct business-key pairs of the batch, each end flagged with whether its hub knows it.
+    """Distinct business-key pairs of the batch, each end with its hub's hash key (NULL where the hub does not know it).
 
     Rows whose key of a ``skip`` end is NULL leave before the join, where they would all meet in one task.
     """
@@ -185,7 +185,7 @@ def link_pairs(stage: DataFrame, spec: LinkSpec, hubs: dict[str, DataFrame]) ->
             stage = stage.where(F.col(end.source_col).isNotNull())
     pairs = stage.select(*[F.col(e.source_col).cast("bigint").alias(_end_alias(i)) for i, e in enumerate(spec.ends)]).distinct()
     for i, end in enumerate(spec.ends):
-        known = hubs[end.hub.table].select(F.col(end.hub.business_key).alias(_end_alias(i)), F.lit(True).alias(f"_known{i}"))
+        known = hubs[end.hub.table].select(F.col(end.hub.business_key).alias(_end_alias(i)), F.col(end.hub.hash_key).alias(f"_known{i}"))
         pairs = pairs.join(known, _end_alias(i), "left")
     return pairs
 
@@ -214,8 +214,7 @@ def link_orphans(pairs: DataFrame, spec: LinkSpec, batch: Batch) -> DataFrame:
 
 def link_candidates(pairs: DataFrame, spec: LinkSpec) -> DataFrame:
     """Resolved pairs as hub keys and the link key hashed from them in the spec's order."""
-    ends = [F.col(_end_alias(i)) for i in range(2)]
-    hub_keys = [hash_key(ends[i]).alias(e.hub.hash_key) for i, e in enumerate(spec.ends)]
+    hub_keys = [F.col(f"_known{i}").alias(e.hub.hash_key) for i, e in enumerate(spec.ends)]
     resolved = pairs.where(_resolved(pairs, spec)).select(*hub_keys)
     with_key = resolved.withColumn(spec.hash_key, hash_key(*[e.hub.hash_key for e in spec.ends]))
     return with_key.select(spec.hash_key, *spec.key_columns)

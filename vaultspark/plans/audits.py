@@ -115,10 +115,13 @@ def hash_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = staging[hub.source].select(F.col(hub.source_key).alias("_bk")).where(F.col("_bk").isNotNull()).distinct()
         per_hash = keys.groupBy(hash_key("_bk").alias("hash_key")).agg(F.count(F.lit(1)).alias("business_keys"))
         frames.append(per_hash.where(F.col("business_keys") > 1).select(F.lit(hub.table).alias("table_name"), "hash_key", "business_keys"))
-    hubs = {hub.table: staging[hub.source].select(F.col(hub.source_key).alias(hub.business_key)).distinct() for hub in HUBS}
+    hubs = {
+        hub.table: staging[hub.source].select(F.col(hub.source_key).alias(hub.business_key)).distinct().withColumn(hub.hash_key, hash_key(hub.business_key))
+        for hub in HUBS
+    }
     for link in LINKS:
         pairs = link_pairs(staging[link.source], link, hubs).where(F.col("_known0").isNotNull() & F.col("_known1").isNotNull())
-        link_key = hash_key(hash_key("_bk0"), hash_key("_bk1"))
+        link_key = hash_key("_known0", "_known1")
         per_hash = pairs.groupBy(link_key.alias("hash_key")).agg(F.count(F.lit(1)).alias("business_keys"))
         frames.append(per_hash.where(F.col("business_keys") > 1).select(F.lit(link.table).alias("table_name"), "hash_key", "business_keys"))
     return _union(frames).select("table_name", "hash_key", F.col("business_keys").cast("bigint"))

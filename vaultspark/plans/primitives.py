@@ -19,9 +19,10 @@ from vaultspark.model import TABLES
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import build_vault
-from vaultspark.plans.staging_jobs import CLASSIFIED_DELIVERY_SQL, classify_delivery, stage_delivery, stage_file_kind
+from vaultspark.plans.staging_jobs import CLASSIFIED_DELIVERY_SQL, stage_delivery, stage_file_kind
 from vaultspark.session import new_workspace
-from vaultspark.sources.schemas import GROUP_LOG, USERS
+from vaultspark.sources.delimited import classify_delivery
+from vaultspark.sources.schemas import GROUP_LOG, STAGING_SPECS, USERS
 from vaultspark.sources.tables import read_all_staging, read_landing_lines, read_staging
 
 #: Reference date for the calendar tiers of event dates.
@@ -66,7 +67,7 @@ def batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused delivered line, verbatim, with where it came from."""
-    classified = classify_delivery(read_landing_lines(spark, data_dir))
+    classified = classify_delivery(read_landing_lines(spark, data_dir), STAGING_SPECS)
     return classified.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line")
 
 
@@ -139,7 +140,6 @@ REFUSED_LINES_SQL = f"SELECT file_path, line_no, line FROM ({CLASSIFIED_DELIVERY
 
 def _accepted_counts_sql() -> str:
     from vaultspark.plans.staging_jobs import classified_lines_sql
-    from vaultspark.sources.schemas import STAGING_SPECS
 
     return " UNION ALL ".join(
         f"SELECT '{s.table}' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS accepted, "

@@ -1,6 +1,6 @@
 """Approximate answers for dashboards: distinct members, length percentiles, heavy senders.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
+Distinct counts use HyperLogLog sketches that grow with their group and
 percentiles its Greenwald-Khanna sketch (``percentile_approx``); both merge
 partial sketches from every task, so no group is ever gathered in one
 place.  Heavy hitters are counted exactly with a partially aggregated
@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from vaultspark.sources.schemas import DIALOGS, GROUP_LOG
 from vaultspark.sources.tables import read_staging
 
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: Base-2 logarithm of the distinct-count sketch's buckets; 14 gives a relative standard deviation of 0.8%.
+DISTINCT_LOG_BUCKETS = 14
 #: Accuracy of the percentile sketch: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 #: Share of all messages that makes a sender a heavy hitter.
 HEAVY_SHARE = 0.001
 
 
-def approx_distinct_members(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_members(spark: SparkSession, data_dir: str, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Estimated distinct users with any logged event, per group."""
     log = read_staging(spark, data_dir, GROUP_LOG).where(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
-    return log.groupBy("group_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_members"))
+    return log.groupBy("group_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("double").alias("approx_members"))
 
 
 def approx_message_length_percentiles(spark: SparkSession, data_dir: str, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

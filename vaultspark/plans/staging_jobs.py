@@ -10,36 +10,33 @@ schemas and typed by position (``vaultspark.sources.delimited``).  A load
 * returns the accepted row count, read from the written files' footers.
 
 The four file types load independently (concurrently, as separate Spark
-jobs), so one failing file type does not stop the others.
+jobs), so one failing file type does not stop the others.  A load repeated
+under the same batch key skips the parts that are already stored.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultspark.operators.store import TableStore
-from vaultspark.session import join_path, new_workspace
-from vaultspark.sources.delimited import accepted_rows, classify_lines, file_kind, lines_of_kind, refused_rows
+from vaultspark.session import new_workspace
+from vaultspark.sources.delimited import UNKNOWN_FILE, accepted_rows, classify_delivery, classify_lines, file_kind, lines_of_kind, refused_rows
 from vaultspark.sources.landing import preview
 from vaultspark.sources.schemas import DIALOGS, GROUP_LOG, GROUPS, STAGING_SPECS, USERS, StagingSpec, spec_for_table
 from vaultspark.sources.tables import read_landing_lines, read_staging
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
-        T.StructField("column_name", T.StringType(), True),
-        T.StructField("reason", T.StringType(), False),
-    ]
-)
+_LOG = logging.getLogger(__name__)
+
+#: Staged rows and reasons both carry the file they came from; staging tables are read without it.
+FILE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType(), True)])
 
 
 @dataclass(frozen=True)
@@ -50,15 +47,6 @@ class StageResult:
     error: str | None = None
 
 
-def classify_delivery(lines: DataFrame, specs: tuple[StagingSpec, ...] = STAGING_SPECS) -> DataFrame:
-    """Every delivered line of a known file type with its reason (NULL when accepted)."""
-    parts = [classify_lines(lines_of_kind(lines, s), s).select("file_path", "line_no", "line", "column_name", "reason") for s in specs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def with_generated_id(rows: DataFrame, id_col: str, first_id: int) -> DataFrame:
     """Prefixes a unique, non-NULL id: ``first_id`` plus Spark's per-partition increasing id.
 
@@ -77,15 +65,14 @@ def stage_file_kind(store: TableStore, lines: DataFrame, spec: StagingSpec, batc
     """Types the lines of one file type into its staging table; sets refused lines aside."""
     classified = classify_lines(lines_of_kind(lines, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = accepted_rows(classified, spec)
-        if spec.generated_id:
-            accepted = with_generated_id(accepted, spec.generated_id, _next_id(store, spec))
-        n_accepted = store.append(spec.table, accepted, batch_key)
         refused = refused_rows(classified)
-        n_refused = store.append(f"{spec.table}_reasons", refused, batch_key)
+        n_refused = store.append_once(f"{spec.table}_reasons", refused, batch_key)
         if n_refused:
-            refused.select("line").write.text(join_path(store.root, f"{spec.table}_refused_lines", f"load-{uuid.uuid4().hex}"))
-        return StageResult(spec.table, n_accepted, n_refused)
+            store.append_once(f"{spec.table}_refused_lines", refused.select("line"), batch_key, "text")
+        accepted = accepted_rows(classified, spec, "file_path")
+        if spec.generated_id:
+            accepted = with_generated_id(accepted, spec.generated_id, _next_id(store, spec))
+        return StageResult(spec.table, store.append_once(spec.table, accepted, batch_key), n_refused)
     finally:
         classified.unpersist()
 
@@ -141,38 +128,47 @@ def stage_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads a whole delivery; one row per file with its accepted and refused line counts."""
     store = TableStore(spark, new_workspace(spark, "stage_landing_batch"))
     lines = read_landing_lines(spark, data_dir)
-    results = stage_delivery(store, lines)
-    failed = [r for r in results if r.error]
-    if failed:
-        raise RuntimeError("; ".join(f"{r.table}: {r.error}" for r in failed))
-    reasons = [store.read(f"{s.table}_reasons", REJECT_SCHEMA) for s in STAGING_SPECS]
-    refused = reasons[0]
-    for r in reasons[1:]:
-        refused = refused.unionByName(r)
-    known = F.lit(False)
-    for s in STAGING_SPECS:
-        known = known | file_kind(F.col("file_path")).startswith(s.file_prefix)
-    per_file = lines.where(known).groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
-    refused_per_file = refused.groupBy("file_path").agg(F.count(F.lit(1)).alias("_refused"))
-    n_refused = F.coalesce(F.col("_refused"), F.lit(0)).cast("bigint")
-    return per_file.join(refused_per_file, "file_path", "left").select(
-        "file_path", (F.col("_lines") - n_refused).alias("accepted"), n_refused.alias("refused")
+    return stored_per_file(store, lines, stage_delivery(store, lines))
+
+
+def stored_per_file(store: TableStore, lines: DataFrame, results: list[StageResult]) -> DataFrame:
+    """``(file_path, accepted, refused)`` of a delivery just loaded, counted from what was stored.
+
+    Files whose load failed have NULL counts and the error is logged.  Files
+    that no staging table expects count as refused throughout.
+    """
+    name, failed, unknown = file_kind(F.col("file_path")), F.lit(False), F.lit(True)
+    for spec, result in ((spec_for_table(r.table), r) for r in results):
+        unknown = unknown & ~name.startswith(spec.file_prefix)
+        if result.error:
+            _LOG.error("%s was not loaded: %s", result.table, result.error)
+            failed = failed | name.startswith(spec.file_prefix)
+    stored = [
+        store.read(f"{r.table}{suffix}", FILE_SCHEMA).select("file_path", F.lit(accepted).alias("_accepted"), F.lit(1 - accepted).alias("_refused"))
+        for r in results
+        for suffix, accepted in (("", 1), ("_reasons", 0))
+    ]
+    counts = reduce(DataFrame.unionByName, stored).groupBy("file_path").agg(F.sum("_accepted").alias("_accepted"), F.sum("_refused").alias("_refused"))
+    files = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines")).join(counts, "file_path", "left")
+    n_refused = F.when(unknown, F.col("_lines")).otherwise(F.coalesce("_refused", F.lit(0)))
+    return files.select(
+        "file_path",
+        F.when(~failed, F.coalesce("_accepted", F.lit(0))).cast("bigint").alias("accepted"),
+        F.when(~failed, n_refused).cast("bigint").alias("refused"),
     )
 
 
 def csv_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused delivered line with its first fault, the column at fault and the reason."""
-    return classify_delivery(read_landing_lines(spark, data_dir)).where(F.col("reason").isNotNull())
+    return classify_delivery(read_landing_lines(spark, data_dir), STAGING_SPECS).where(F.col("reason").isNotNull())
 
 
 def csv_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused lines per file and reason, with their share of the file's lines."""
-    classified = classify_delivery(read_landing_lines(spark, data_dir))
-    totals = classified.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
-    refused = classified.where(F.col("reason").isNotNull()).groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("lines"))
-    return refused.join(totals, "file_path").select(
-        "file_path", "reason", "lines", (F.col("lines") / F.col("_lines")).cast("double").alias("share")
-    )
+    classified = classify_delivery(read_landing_lines(spark, data_dir), STAGING_SPECS)
+    counts = classified.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("file_path"))
+    return counts.withColumn("share", share.cast("double")).where(F.col("reason").isNotNull())
 
 
 # ---- comparison queries (DuckDB over landing_lines) -----------------------
@@ -223,8 +219,13 @@ FROM (SELECT *, string_split(line, ',') AS p FROM landing_lines
 """
 
 
+_SQL_KNOWN_FILE = " OR ".join(f"starts_with(regexp_extract(file_path, '[^/]*$'), '{s.file_prefix}')" for s in STAGING_SPECS)
+
 CLASSIFIED_DELIVERY_SQL = " UNION ALL ".join(
-    f"SELECT file_path, line_no, line, column_name, reason FROM ({classified_lines_sql(s)})" for s in STAGING_SPECS
+    [
+        *(f"SELECT file_path, line_no, line, column_name, reason FROM ({classified_lines_sql(s)})" for s in STAGING_SPECS),
+        f"SELECT file_path, line_no, line, NULL, '{UNKNOWN_FILE}' FROM landing_lines WHERE NOT ({_SQL_KNOWN_FILE})",
+    ]
 )
 
 STAGE_USERS_SQL = f"SELECT {', '.join(USERS.field_names)} FROM ({classified_lines_sql(USERS)}) WHERE reason IS NULL"

@@ -11,6 +11,8 @@ first fault:
 * ``null_required`` - an empty business key,
 * ``too_long`` - text over its declared limit, counted in characters.
 
+Lines of a file that no schema covers are refused as ``unknown_file``.
+
 Every test is a built-in expression, so parsing runs inside whole-stage
 code generation on the executors and no line passes through Python.
 """
@@ -35,6 +37,7 @@ FIELD_COUNT = "field_count"
 BAD_TYPE = "bad_type"
 NULL_REQUIRED = "null_required"
 TOO_LONG = "too_long"
+UNKNOWN_FILE = "unknown_file"
 
 _FIELDS = "_fields"
 
@@ -61,29 +64,47 @@ def _fault(raw: Column, value: Column, field: Field) -> Column:
     return fault
 
 
+def _refusal(column_name: Column, reason: Column) -> Column:
+    return F.struct(column_name.cast("string").alias("column_name"), reason.alias("reason"))
+
+
+def first_fault(fields: Column, spec: StagingSpec) -> Column:
+    """``(column_name, reason)`` of a split line's first fault; NULL for an accepted line."""
+    faults = []
+    for i, f in enumerate(spec.fields):
+        raw = F.get(fields, i)
+        fault = _fault(raw, _typed_value(raw, f), f)
+        faults.append(F.when(fault.isNotNull(), _refusal(F.lit(f.name), fault)))
+    return F.when(F.size(fields) != len(spec.fields), _refusal(F.lit(None), F.lit(FIELD_COUNT))).otherwise(F.coalesce(*faults))
+
+
 def classify_lines(lines: DataFrame, spec: StagingSpec, line_col: str = "line") -> DataFrame:
     """Adds the typed fields, ``reason`` and ``column_name`` to each line.
 
     ``reason`` is NULL for an accepted line.  All input columns are kept, so
     provenance such as ``file_path`` and ``line_no`` travels with the row.
     """
-    parts = F.split(F.col(line_col), ",", -1)
-    n = len(spec.fields)
-    with_fields = lines.withColumn(_FIELDS, parts)
-    raws = [F.get(F.col(_FIELDS), i) for i in range(n)]
-    values = [_typed_value(raws[i], f) for i, f in enumerate(spec.fields)]
-    faults = [_fault(raws[i], values[i], f) for i, f in enumerate(spec.fields)]
-    count_ok = F.size(F.col(_FIELDS)) == n
-    reason = F.when(~count_ok, F.lit(FIELD_COUNT)).otherwise(F.coalesce(*faults))
-    column_name = F.when(count_ok, F.coalesce(*[F.when(faults[i].isNotNull(), F.lit(f.name)) for i, f in enumerate(spec.fields)]))
-    typed = [F.when(count_ok, values[i]).cast(f.spark_type).alias(f.name) for i, f in enumerate(spec.fields)]
+    fields = F.col(_FIELDS)
+    with_fields = lines.withColumn(_FIELDS, F.split(F.col(line_col), ",", -1))
+    count_ok = F.size(fields) == len(spec.fields)
+    typed = [F.when(count_ok, _typed_value(F.get(fields, i), f)).cast(f.spark_type).alias(f.name) for i, f in enumerate(spec.fields)]
+    fault = first_fault(fields, spec)
     keep = [F.col(c) for c in lines.columns]
-    return with_fields.select(*keep, *typed, reason.alias("reason"), column_name.alias("column_name"))
+    return with_fields.select(*keep, *typed, fault["reason"].alias("reason"), fault["column_name"].alias("column_name"))
+
+
+def classify_delivery(lines: DataFrame, specs: tuple[StagingSpec, ...]) -> DataFrame:
+    """Every delivered line with the column at fault and the reason (NULL when accepted), in one pass over all files."""
+    name, fault = file_kind(F.col("file_path")), _refusal(F.lit(None), F.lit(UNKNOWN_FILE))
+    for spec in specs:
+        fault = F.when(name.startswith(spec.file_prefix), first_fault(F.col(_FIELDS), spec)).otherwise(fault)
+    classified = lines.withColumn(_FIELDS, F.split("line", ",", -1)).withColumn("_fault", fault)
+    return classified.select("file_path", "line_no", "line", "_fault.column_name", "_fault.reason")
 
 
-def accepted_rows(classified: DataFrame, spec: StagingSpec) -> DataFrame:
-    """The typed rows of the accepted lines, in declared column order."""
-    return classified.where(F.col("reason").isNull()).select(*spec.field_names)
+def accepted_rows(classified: DataFrame, spec: StagingSpec, *more: str) -> DataFrame:
+    """The typed rows of the accepted lines, in declared column order, then the columns in ``more``."""
+    return classified.where(F.col("reason").isNull()).select(*spec.field_names, *more)
 
 
 def refused_rows(classified: DataFrame) -> DataFrame:

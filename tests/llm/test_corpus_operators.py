@@ -138,6 +138,19 @@ def test_vector_operators_against_brute_force(spark):
     assert all(got[i].kept and got[i].n_links == 0 for i in range(700, 705))
 
 
+@pytest.mark.parametrize("n", [2_000, 100_000, 6_000_000])
+def test_vectors_just_similar_enough_share_a_filter_at_any_table_size(n):
+    gen = np.random.default_rng(5)
+    one, side = gen.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(1, keepdims=True) * one
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = gen.uniform(0.95, 0.96, (3000, 1))
+    codes = vector_dedup.ProductCodes(n, 64, 0.95)
+    pairs = zip(codes.passed(one), codes.passed(cosine * one + np.sqrt(1 - cosine**2) * side))
+    assert sum(not len(np.intersect1d(a, b)) for a, b in pairs) <= 2
+
+
 def test_classifiers_on_held_out_documents(spark):
     rows = []
     for i in range(700):

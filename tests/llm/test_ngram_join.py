@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from vaultspark.llm.ngram_join import BLOCK_SHINGLES, band_shape, linked_groups, near_duplicates, set_signatures
 from vaultspark.llm import ngram_join
@@ -91,3 +92,10 @@ def test_long_lists_are_probed_for_the_same_links():
         alike = [i for i, s in enumerate(sets) if 190 * len(np.intersect1d(own, s)) >= 90 * (len(own) + len(s))]
         assert lists.partners(own, 90, nobody).tolist() == alike
     assert len(linked_groups(sets, 90)) == len(sets)
+
+
+def test_copies_are_searched_once_and_no_chunk_is_left_out(spark):
+    docs = spark.createDataFrame([(i, "one text that many rows share") for i in range(50)] + [(50, "another text"), (51, None)], "doc_id bigint, text string")
+    assert sorted(r.text for r in ngram_join.set_texts(docs.repartition(4), "text", 3).collect()) == ["another text", "one text that many rows share"]
+    group = pa.table({"text": pa.chunked_array([["first chunk"], ["second chunk", "third"]])})
+    assert len(ngram_join.sets_by_key(group, "text", 3)) == 3

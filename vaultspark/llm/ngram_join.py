@@ -143,9 +143,8 @@ def _sets(batch: pa.RecordBatch, column: str, size: int) -> Iterator[tuple[int,
         yield row, shingles(words(data, offsets), size)
 
 
-def document_sets(docs: DataFrame, id_column: str, text_column: str, size: int, with_text: bool = False) -> DataFrame:
-    """``(id, n_shingles, set_key)`` for each document, and its text if asked for; ``set_key`` is null without words."""
-    names = [id_column] + [text_column] * with_text
+def document_sets(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
+    """``(id, n_shingles, set_key)`` for each document; ``set_key`` is null without words."""
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,15 +152,26 @@ def document_sets(docs: DataFrame, id_column: str, text_column: str, size: int,
                 part = batch.slice(row, len(sets))
                 sizes = pa.array([len(s) for s in sets], pa.int64())
                 keys = pa.array([int(set_key(s).astype(np.int64)) if len(s) else None for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + [sizes, keys], [*names, "n_shingles", "set_key"])
+                yield pa.RecordBatch.from_arrays([part.column(id_column), sizes, keys], [id_column, "n_shingles", "set_key"])
 
-    chosen = docs.select(id_column, text_column)
-    schema = chosen.select(*names).withColumns({"n_shingles": F.lit(0).cast("bigint"), "set_key": F.lit(None).cast("bigint")}).schema
+    chosen = docs.select(*dict.fromkeys([id_column, text_column]))
+    schema = chosen.select(id_column).withColumns({"n_shingles": F.lit(0).cast("bigint"), "set_key": F.lit(None).cast("bigint")}).schema
     for field in schema:
         field.nullable = True
     return chosen.mapInArrow(convert, schema)
 
 
+def set_texts(docs: DataFrame, text_column: str, size: int) -> DataFrame:
+    """``(set_key, text)``: one text for each set; tasks drop copies before texts are dealt out."""
+    texts = document_sets(docs, text_column, text_column, size).where("set_key is not null")
+    return texts.groupBy("set_key").agg(F.first(text_column).alias(text_column))
+
+
+def sets_by_key(group: pa.Table, text_column: str, size: int) -> dict[np.uint64, np.ndarray]:
+    """The sets of all texts of a group, whatever number of chunks holds them."""
+    return {set_key(own): own for batch in group.to_batches() for _, found in _sets(batch, text_column, size) for own in found}
+
+
 def candidate_links(docs: DataFrame, text_column: str, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys that connect all sets sharing a signature, each to the smallest key.
 
@@ -237,13 +247,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["block", "low", "high"]):
-            table = group.combine_chunks().to_batches()[0]
-            held = {set_key(own): own for _, found in _sets(table, text_column, shingle_words) for own in found}
+            held = sets_by_key(group, text_column, shingle_words)
             keys = as_long(np.array([*held], np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(keys[linked_groups([*held.values()], percent)])], ["a", "b"])
 
     mine = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
-    texts = document_sets(docs, id_column, text_column, shingle_words, with_text=True).select("set_key", text_column).join(blocks, "set_key")
+    texts = set_texts(docs, text_column, shingle_words).join(blocks, "set_key")
     texts = texts.withColumn("_mine", mine).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     texts = texts.select("block", F.least("_mine", "_other").alias("low"), F.greatest("_mine", "_other").alias("high"), text_column)
     keys = ["block", "low", "high"]

@@ -29,10 +29,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group whose 5-word shingles are at least 80% alike."""
-    groups = ngram_join.near_duplicates(docs, shingle_words=5, percent=80)
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, of the smallest id, of each group whose 5-word shingles are at least 80% alike.
+
+    Ids may repeat or be null, so rows get keys of their own; they are
+    stored with them, so that every later read finds the same keys.
+    """
+    columns, key = docs.columns, unused_name(docs.columns, "row_key")
+    path = join_path(new_workspace(spark, "keyed_documents"), "documents")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    docs = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("row_key"))
+    groups = ngram_join.near_duplicates(docs.select(place.alias("place"), "text"), "place", shingle_words=5, percent=80)
+    later = groups.where("place <> component_id").select(F.col("place.row_key").alias(key))
+    return docs.join(later, key, "left_anti").select(*columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vaultspark.llm import chat, mixing, packing, quality, repeated_bytes, repeated_text, toxicity, vector_dedup, vector_search
 
 rng = random.Random(1)
@@ -49,6 +50,13 @@ def test_repeated_text_keeps_the_first_occurrence(spark):
     assert got[None, "a"].text is None and got[8, "c"].text == "One" and not got[8, "c"].removed
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    text, other = _sentence(60), _sentence(60)
+    rows = [(1, text, "s", "x"), (1, text, "s", "x"), (2, text, "s", "x"), (2, other, "s", "x"), (None, text, "s", "x"), (None, None, "s", "x"), (None, None, "s", "x")]
+    got = corpus_pipeline.keep_one_of_each_group(spark, _docs(spark, rows), "").collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted([(1, text), (2, other), (None, None), (None, None)], key=str)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rows = [(i, " ".join(_sentence(8) for _ in range(rng.choice([1, 5, 40, 90]))), "s", "x") for i in range(60)] + ODD
     got = packing.pack_documents(_docs(spark, rows), lengths=(64, 128, 256)).collect()

@@ -116,6 +116,15 @@ def test_stretches_join_to_the_cheapest_repair(spark, monkeypatch):
     assert cost(chat.format_conversations(frame)) == expected
 
 
+def test_stretches_are_short_without_ids_and_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH", 7)
+    turns = [(None, None, "user", f"made-up turn {i % 20}") for i in range(60)] + [(5, 1, "user", "made up for the test")] * 30
+    frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    rows = [r for r in chat.format_conversations(frame).collect() if r.action != "insert"]
+    assert Counter(Counter((r.conv_id, r.stretch) for r in rows).values()) == {7: 12, 4: 1, 2: 1}
+    assert len(rows) == 90 and sum("made-up turn 3" in r.rendered for r in rows) == 3
+
+
 def _vectors():
     gen = np.random.default_rng(2)
     centres = gen.normal(size=(30, 16))

@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultspark.llm.batches import whole_groups
+from vaultspark.session import checkpoint_root
 
 #: Cost of merging a turn, of another role, of a role for a turn that has no known one, and of an empty turn.
 MERGE, RELABEL, LABEL, INSERT = 1, 3, 1, 2
-#: Turn numbers in a stretch.
+#: Rows in a stretch.
 STRETCH = 4096
+#: Characters by which texts of equal turn number and role are ordered; beyond them, a hash decides.
+ORDERED_TEXT = 200
 
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
@@ -84,6 +87,46 @@ def _role(value: str | None) -> int:
     return ROLES.index(name) if name in ROLES else START
 
 
+def numbered_turns(rows: DataFrame) -> DataFrame:
+    """``rows`` (id, turn, role, text) with ``row``, the place of each row in its conversation, from 0.
+
+    Rows are sorted over all tasks and counted in each; a conversation that
+    goes on in the next task is counted on from there.  Equal rows can be
+    parted too, so no task needs a whole conversation.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    order = ["id", F.col("turn").asc_nulls_last(), "role", "start", "hash", "tie"]
+    keyed = rows.withColumns({"start": F.substring("text", 1, ORDERED_TEXT), "hash": F.xxhash64("text"), "tie": F.monotonically_increasing_id()})
+    dealt = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "turn", "role", "text")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nth, row, last = 0, 0, None
+        for batch in batches:
+            places = []
+            for value in batch.column("id").to_pylist():
+                nth, row = (nth, row + 1) if nth and value == last else (nth + 1, 0)
+                last = value
+                places.append((nth, row))
+            if places:
+                columns = [pa.array(c, pa.int64()) for c in zip(*places)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "nth", "row"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    counted = dealt.mapInArrow(count, f"id {kind}, turn bigint, role string, text string, nth bigint, row bigint")
+    counted = counted.withColumn("part", F.spark_partition_id()).checkpoint()
+    place = F.struct("nth", "row", "id")
+    ends = counted.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last")).collect()
+    before, length, last = [], 0, None
+    for end in sorted(ends, key=lambda e: e["part"]):
+        length = length if before and end["first"]["id"] == last else 0
+        before.append((end["part"], length))
+        length, last = end["last"]["row"] + 1 + (length if end["last"]["nth"] == 1 else 0), end["last"]["id"]
+    offsets = F.broadcast(spark.createDataFrame(before, "part int, before bigint"))
+    row = F.col("row") + F.when(F.col("nth") == 1, F.col("before")).otherwise(0)
+    return counted.join(offsets, "part").select("id", "turn", "role", "text", row.alias("row"))
+
+
 def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text") -> DataFrame:
     """The repaired conversations in pieces: ``(<id>, <turn>, stretch, piece, role, action, rendered)``.
 
@@ -91,16 +134,15 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
     (its turn number is null).  Joined in the order of ``stretch`` and
     ``piece``, the ``rendered`` pieces of a conversation are its training
     text.  Turns without a number come last; rows of equal number are taken
-    in the order of role and text, repeated rows as often as they occur.
+    in the order of role and text (its first 200 characters), repeated rows as often as they occur.
     Null conversation ids form one conversation.  Null texts are empty;
     roles other than system, user and assistant count as unknown.
     """
-    number = F.coalesce(F.col(turn_column).cast("bigint"), F.lit((1 << 62)))
-    rows = turns.select(
-        F.col(id_column).alias("id"), F.floor(number / STRETCH).alias("stretch"), F.col(turn_column).cast("bigint").alias("turn"),
+    rows = numbered_turns(turns.select(
+        F.col(id_column).alias("id"), F.col(turn_column).cast("bigint").alias("turn"),
         F.col(role_column).alias("role"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-    )
-    order = ["id", "stretch", F.col("turn").asc_nulls_last(), "role", "text"]
+    )).withColumn("stretch", F.floor(F.col("row") / STRETCH))
+    order = ["id", "stretch", "row"]
     kind = turns.schema[id_column].dataType.simpleString()
 
     def costs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +192,7 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
             )
 
     way = pa.list_(pa.struct([("enter", pa.int32()), ("leave", pa.int32()), ("cost", pa.int64())]))
-    ways = rows.select("id", "stretch", "turn", "role", "text").repartition("id", "stretch").sortWithinPartitions(*order).select("id", "stretch", "role")
+    ways = rows.select("id", "stretch", "row", "role").repartition("id", "stretch").sortWithinPartitions(*order).select("id", "stretch", "role")
     ways = ways.mapInArrow(costs, f"id {kind}, stretch bigint, ways array<struct<enter:int,leave:int,cost:bigint>>")
     plan = ways.repartition("id").sortWithinPartitions("id", "stretch").mapInArrow(joined, f"id {kind}, stretch bigint, enter int, leave int, last int")
     known = rows.alias("r").join(plan.alias("p"), F.col("r.id").eqNullSafe(F.col("p.id")) & (F.col("r.stretch") == F.col("p.stretch"))).select("r.*", "enter", "leave", "last")

@@ -50,6 +50,13 @@ def test_repeated_text_keeps_the_first_occurrence(spark):
     assert got[None, "a"].text is None and got[8, "c"].text == "One" and not got[8, "c"].removed
 
 
+def test_repeated_text_without_blanks_is_cut(spark):
+    line, own = "河边的石头在安静的花园里闪着光，孩子们慢慢地走过那座旧桥。", "今天的风很大，所以我们决定留在家里读一本关于星星的书。"
+    rows = [(1, line, "s", "x"), (2, f"{own}{line}", "s", "x"), (3, f"{line}\n短句。", "s", "x"), (4, "短句。", "s", "x")]
+    got = {r.doc_id: r.text for r in repeated_text.without_repeated_text(_docs(spark, rows)).collect()}
+    assert got == {1: line, 2: own, 3: "短句。", 4: "短句。"}
+
+
 def test_one_row_stays_of_each_group_whatever_its_id(spark):
     text, other = _sentence(60), _sentence(60)
     rows = [(1, text, "s", "x"), (1, text, "s", "x"), (2, text, "s", "x"), (2, other, "s", "x"), (None, text, "s", "x"), (None, None, "s", "x"), (None, None, "s", "x")]

@@ -2,7 +2,8 @@
 
 A *unit* is a sentence of a line; a sentence of few words is taken together
 with the one after it.  Units are compared by a digest of their words,
-without case or punctuation.  For every digest the earliest occurrence, by
+without case or punctuation.  Text written without blanks is one long word
+to this module, so length in bytes counts as well as words.  For every digest the earliest occurrence, by
 document id and place, is kept and the others are cut out of their texts.
 """
 
@@ -19,21 +20,35 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from vaultspark.llm.batches import as_long, unused_name
 from vaultspark.llm.words import ALPHANUMERIC, _powers, mix, text_slices, words
 
-#: Units of fewer words are common by chance and always stay.
-LEAST_WORDS = 5
+#: Units of fewer words are common by chance and stay, unless they have this many bytes (15 Chinese characters).
+LEAST_WORDS, LEAST_BYTES = 5, 45
+#: Ends of sentences beyond ASCII, all of three bytes.
+WIDE_ENDS = "。！？｡।"
 
 _SENTENCE, _LINE = np.zeros(256, bool), np.zeros(256, bool)
 _SENTENCE[[ord(c) for c in ".!?\n"]] = True
 _LINE[10] = True
 
 
+def _plain_ends(data: np.ndarray) -> np.ndarray:
+    """``data`` with full stops in place of the bytes of ``WIDE_ENDS``."""
+    plain = data
+    for one, two, three in (mark.encode() for mark in WIDE_ENDS):
+        at = np.flatnonzero(data[:-2] == one)
+        at = at[(data[at + 1] == two) & (data[at + 2] == three)]
+        if len(at):
+            plain = data.copy() if plain is data else plain
+            plain[at[:, None] + np.arange(3)] = ord(".")
+    return plain
+
+
 def text_units(data: np.ndarray, offsets: np.ndarray, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, ...]:
-    """``(text, start, end, digest, second digest)`` of all units of at least ``least_words`` words.
+    """``(text, start, end, digest, second digest)`` of all units of at least ``least_words`` words or ``LEAST_BYTES`` bytes.
 
     A unit reaches from its first word to the next unit, or to the end of
     its text, so cutting it out also takes the punctuation after it.
     """
-    found = words(data, offsets, ALPHANUMERIC)
+    found = words(data := _plain_ends(data), offsets, ALPHANUMERIC)
     n = len(found.start)
     if not n:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
@@ -45,7 +60,8 @@ def text_units(data: np.ndarray, offsets: np.ndarray, least_words: int = LEAST_W
         return (sums[following] > sums[found.end]) | new_text
 
     ends = np.flatnonzero(between(_SENTENCE))
-    long = np.diff(np.append(-1, ends)) >= least_words
+    before = np.append(0, ends[:-1] + 1)
+    long = (ends + 1 - before >= least_words) | (found.end[ends] - found.start[before] >= LEAST_BYTES)
     ends = ends[long | between(_LINE)[ends]]
     first = np.append(0, ends[:-1] + 1)
     start, text = found.start[first], found.text[first]
@@ -55,7 +71,7 @@ def text_units(data: np.ndarray, offsets: np.ndarray, least_words: int = LEAST_W
     for values in (found.hash, mix(found.hash + np.uint64(1))):
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * forth[:n])])
         digests.append(mix((sums[ends + 1] - sums[first]) * back[first]))
-    kept = ends + 1 - first >= least_words
+    kept = (ends + 1 - first >= least_words) | (found.end[ends] - found.start[first] >= LEAST_BYTES)
     return text[kept], start[kept], end[kept], digests[0][kept], digests[1][kept]
 
 

@@ -97,6 +97,12 @@ def test_mixing_meets_the_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 30 and target[s] <= 2 * size[s] + 1e-6 for s in size if s != "s")
 
 
+def test_a_source_without_words_keeps_its_weight(spark):
+    rows = [(1, None, "a", "x"), (2, "", "a", "x"), (3, _sentence(40), "b", "x"), (4, _sentence(40), "c", "x")]
+    mixed = mixing.mix_sources(_docs(spark, rows), weights=(3, 1, 2), total_share=0.75)
+    assert {r.doc.source: round(r.target, 6) for r in mixed.collect()} == {"a": 0, "b": 20, "c": 40}
+
+
 def test_chat_repair_is_legal_and_keeps_every_text(spark):
     turns = [(c, t, rng.choice(["user", "assistant", "system", "tool", None]), _sentence(3)) for c in range(40) for t in range(rng.randrange(1, 9))]
     turns += [(None, None, None, None), (1, 0, "user", "again"), (1, 0, "user", "again")]

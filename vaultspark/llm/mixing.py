@@ -63,7 +63,8 @@ def mix_sources(
     ``preference`` (above 0, by default 1 for all) raises or lowers a
     document's chance against others of its source; none gets more than
     ``most_copies`` copies.  Documents without words are never needed for a
-    target and get no copy.  Null sources form one source.  Rows alike in id
+    target and get no copy, but their sources take their place among the
+    weights.  Null sources form one source.  Rows alike in id
     and text are drawn together.
     """
     preference = F.lit(1.0) if preference is None else preference.cast("double")
@@ -72,8 +73,9 @@ def mix_sources(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         F.col(source_column).alias("source"), n_words(F.col(text_column)).alias("size"), preference.alias("preference"), chance.alias("chance"),
     )
-    sizes = rows.drop("doc").where("size > 0").checkpoint()
-    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most_copies)
+    every = rows.drop("doc").checkpoint()
+    sizes = every.where("size > 0")
+    targets = source_targets(every.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most_copies)
     even = sizes.groupBy("source").agg((F.sum(F.col("size") * F.col("preference")) / F.sum("size")).alias("usual"))
     plan = targets.alias("t").join(even.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source"))).select("t.*", "usual").checkpoint()
 

@@ -103,6 +103,12 @@ def test_a_source_without_words_keeps_its_weight(spark):
     assert {r.doc.source: round(r.target, 6) for r in mixed.collect()} == {"a": 0, "b": 20, "c": 40}
 
 
+@pytest.mark.parametrize("sizes, weights, expected", [((3, 1), (3, 1), [4.5, 1.5]), ((4, 4, 4), (1,), [6, 6, 6])])
+def test_sources_that_fill_up_together_share_by_weight(spark, sizes, weights, expected):
+    frame = spark.createDataFrame([*zip("abc", sizes)], "source string, source_size bigint")
+    assert [r.target for r in mixing.source_targets(frame, weights, 1.5, 2).orderBy("source").collect()] == expected
+
+
 def test_chat_repair_is_legal_and_keeps_every_text(spark):
     turns = [(c, t, rng.choice(["user", "assistant", "system", "tool", None]), _sentence(3)) for c in range(40) for t in range(rng.randrange(1, 9))]
     turns += [(None, None, None, None), (1, 0, "user", "again"), (1, 0, "user", "again")]

@@ -39,9 +39,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: floa
     order = everything.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
     stopped = F.coalesce(F.sum("source_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most_copies
     sharing = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    levels = weighed.withColumn("level", (F.sum("source_size").over(everything) * total_share - stopped) / sharing)
+    levels = weighed.withColumn("turn", F.row_number().over(order)).withColumn("level", (F.sum("source_size").over(everything) * total_share - stopped) / sharing)
     full = F.col("source_size") * most_copies <= F.col("level") * F.col("weight")
-    level = F.min(F.when(~full, F.struct(F.col("source_size") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    # the first source in order that is not full sets the level, also for those that tie with it
+    level = F.min(F.when(~full, F.struct("turn", "level"))).over(everything)["level"]
     return levels.withColumn("_full", full).withColumn("_level", level).select(
         "source", "source_size", F.when(F.col("_full"), F.col("source_size") * F.lit(float(most_copies))).otherwise(F.col("_level") * F.col("weight")).alias("target")
     )

@@ -51,7 +51,8 @@ def summed_arrays(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], n
     """The sum over all tasks of the matrices (of ``rows`` rows) that ``partial`` makes of its task's batches.
 
     The rows of the matrices are summed by different tasks, so the caller
-    receives one matrix however many tasks there are.
+    receives one matrix however many tasks there are: one column of zeros if
+    there is none.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,4 +66,6 @@ def summed_arrays(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], n
 
     schema = "row bigint, part binary"
     parts = df.mapInArrow(emit, schema).repartition("row").sortWithinPartitions("row").mapInArrow(add, schema).collect()
+    if not parts:
+        return np.zeros((rows, 1))
     return np.stack([np.frombuffer(part, np.float64) for _, part in sorted((r.row, bytes(r.part)) for r in parts)])

@@ -6,10 +6,12 @@ Each reads its whole table from the folder (``documents``, ``embeddings``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultspark.llm import chat, mixing, ngram_join, packing, quality, repeated_bytes, repeated_text, toxicity, vector_dedup, vector_search
+from vaultspark.llm import chat, language_id, mixing, ngram_join, packing, quality, repeated_bytes, repeated_text, token_alignment, toxicity, vector_dedup, vector_search
 from vaultspark.sources.tables import read_table
 
 
@@ -75,3 +77,22 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     cut = repeated_bytes.without_repeated_bytes(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``;
+    left out, the environment variable TOKENIZER_DIR names it.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return token_alignment.alignment_counts(read_table(spark, data_dir, "documents"), *files)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those with a language (by a checksum of the id)."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    named = language_id.with_language(docs.select("doc_id", "text"), language_id.fit_languages(docs.where(~kept_back)))
+    return named.select("doc_id", kept_back.alias("held_out"), "lang_pred", "score", "ambiguous")

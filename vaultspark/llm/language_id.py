@@ -85,6 +85,8 @@ class LanguageModel:
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text, what each language is worth; adds up to one."""
+        if not self.languages:
+            return np.zeros((len(offsets) - 1, 0))
         loss = np.logaddexp(0, -self.evidence(data, offsets)[:, None, :] * self.code[None])
         distance = (loss * self.trust).sum(2)
         worth = np.exp(distance.min(1, keepdims=True) - distance)

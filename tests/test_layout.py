@@ -1,18 +1,20 @@
 """Layout laws: date partitions hold only their date, compaction keeps every row,
-and a hub joined to its satellite on bucketed copies moves no rows between tasks."""
+and upkeep keeps every row of a vault while a hub joined to its satellite moves no rows between tasks."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from table_helpers import data_dir
-from vaultspark.model import TABLES
-from vaultspark.operators.layout import compact_by_tier, write_bucketed, write_partitioned_by_date
-from vaultspark.plans.build import vault_frames
+from vaultspark.operators.layout import compact_by_tier, write_partitioned_by_date
+from vaultspark.operators.store import TableStore
+from vaultspark.operators.vault import Batch
+from vaultspark.plans.build import build_vault, read_vault
+from vaultspark.plans.upkeep import upkeep_vault
+from vaultspark.plans.vault_jobs import new_store
 from vaultspark.session import new_workspace
 from vaultspark.sources.schemas import GROUP_LOG
 from vaultspark.sources.tables import read_all_staging, read_staging
@@ -38,20 +40,70 @@ def test_compaction_keeps_every_row_and_folds_old_dates(spark):
     assert len(tiers) < days
 
 
-def test_bucketed_hub_satellite_join_needs_no_exchange(spark):
-    vault = vault_frames(read_all_staging(spark, data_dir("sf0.001")))
-    db = f"t_{uuid.uuid4().hex[:8]}"
-    root = new_workspace(spark, "test_buckets")
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{root}'")
-    for name in ("h_users", "s_user_socdem"):
-        write_bucketed(vault[name], f"{db}.{name}", TABLES[name].distribute_by, 4, os.path.join(root, name))
+LOADS = (dt.datetime(2022, 3, 15), dt.datetime(2023, 10, 5), dt.datetime(2023, 10, 20), dt.datetime(2024, 2, 1))
+AS_OF = dt.date(2024, 2, 2)
+
+
+def _files(store):
+    root = Path(store.root.removeprefix("file:"))
+    return sorted(p.relative_to(root) for p in root.rglob("*") if p.is_file() and not p.name.startswith("."))
+
+
+def _content(store):
+    return {name: sorted(map(str, table.collect())) for name, table in read_vault(store).items()}
+
+
+def test_upkeep_keeps_rows_and_removes_what_is_superseded(spark):
+    staging = read_all_staging(spark, data_dir("sf0.001"))
+    store = new_store(spark, "t_upkeep")
+    for load_dt in LOADS[:2]:
+        build_vault(store, staging, Batch(load_dt=load_dt))
+    before = _content(store)
+    assert upkeep_vault(store, AS_OF, 4).left_behind == []
+    assert _content(TableStore(spark, store.root)) == before
+    files = _files(store)
+    assert files and not [p for p in files if "load-" in str(p) and "_set_aside" not in str(p)]
+    assert len([p for p in files if p.parts[0] == "_load_log"]) == 1
+    assert sum(upkeep_vault(store, AS_OF, 4).rewritten.values()) == 0
+    assert files == _files(store)
+    assert all(r.skipped for r in build_vault(store, staging, Batch(load_dt=LOADS[1])))
+
+
+def test_upkeep_changes_no_later_load_and_only_partitions_that_age(spark):
+    staging = read_all_staging(spark, data_dir("odd"))
+    few = staging | {"users": staging["users"].where("id % 2 = 0")}
+    kept, plain = new_store(spark, "t_kept"), new_store(spark, "t_plain")
+    tables = ("h_users", "s_user_socdem")
+    for store in (kept, plain):
+        build_vault(store, few, Batch(load_dt=LOADS[2]), tables)
+        if store is kept:
+            upkeep_vault(store, AS_OF, 4)
+        build_vault(store, staging, Batch(load_dt=LOADS[3]), tables)
+    assert _content(kept) == _content(plain)
+    old = {e.path for e in kept.live_entries("s_user_socdem") if e.version}
+    upkeep_vault(kept, AS_OF, 4)
+    assert old < {e.path for e in kept.live_entries("s_user_socdem")}
+    other = TableStore(spark, kept.root)  # another process: may not delete what this one wrote
+    result = upkeep_vault(other, dt.date(2027, 1, 1), 4)
+    assert result.left_behind and old <= set(result.left_behind)
+    assert {e.tier for e in other.live_entries("s_user_socdem") if e.version} == {"2023-01-01", "2024-01-01"}
+    assert _content(other) == _content(plain)
+
+
+def test_hub_satellite_join_on_a_laid_out_vault_needs_no_exchange(spark):
+    store = new_store(spark, "t_buckets")
+    for load_dt in LOADS[1:]:
+        build_vault(store, read_all_staging(spark, data_dir("sf0.001")), Batch(load_dt=load_dt), ("h_users", "s_user_socdem"))
+    upkeep_vault(store, AS_OF, 4)
+    vault = read_vault(store, ("h_users", "s_user_socdem"))
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = spark.table(f"{db}.h_users").join(spark.table(f"{db}.s_user_socdem"), "hk_user_id")
-        assert joined.count() == vault["s_user_socdem"].count()
+        joined = vault["h_users"].join(vault["s_user_socdem"], "hk_user_id")
+        assert joined.count() == store.row_count("s_user_socdem")
         plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith(("read_", "written_"))]

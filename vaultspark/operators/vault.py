@@ -175,6 +175,17 @@ def _end_alias(i: int) -> str:
     return f"_bk{i}"
 
 
+def look_up(rows: DataFrame, column: str, known: DataFrame, spread_by: str) -> DataFrame:
+    """``rows`` left joined to ``known`` on ``column``, which is unique there.
+
+    Rows without a value match nothing; they are dealt by ``spread_by``,
+    since by their key all of them would meet in one task.
+    """
+    spread = F.when(F.col(column).isNull(), F.xxhash64(spread_by)).otherwise(F.lit(0).cast("bigint"))
+    joined = rows.withColumn("_spread", spread).join(known.withColumn("_spread", F.lit(0).cast("bigint")), [column, "_spread"], "left")
+    return joined.drop("_spread")
+
+
 def link_pairs(stage: DataFrame, spec: LinkSpec, hubs: dict[str, DataFrame]) -> DataFrame:
     """Distinct business-key pairs of the batch, each end with its hub's hash key (NULL where the hub does not know it).
 
@@ -186,7 +197,7 @@ def link_pairs(stage: DataFrame, spec: LinkSpec, hubs: dict[str, DataFrame]) ->
     pairs = stage.select(*[F.col(e.source_col).cast("bigint").alias(_end_alias(i)) for i, e in enumerate(spec.ends)]).distinct()
     for i, end in enumerate(spec.ends):
         known = hubs[end.hub.table].select(F.col(end.hub.business_key).alias(_end_alias(i)), F.col(end.hub.hash_key).alias(f"_known{i}"))
-        pairs = pairs.join(known, _end_alias(i), "left")
+        pairs = look_up(pairs, _end_alias(i), known, _end_alias(1 - i))
     return pairs
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ from vaultspark.operators.vault import (
     load_hub,
     load_hub_satellite,
     load_link,
+    look_up,
 )
 
 _HUBS = {h.table: h for h in HUBS}
@@ -123,6 +124,39 @@ def vault_frames(staging: dict[str, DataFrame], batch: Batch = Batch(), stored:
     return {name: out[name] for name in LOAD_ORDER}
 
 
+#: Digests of users erased from the vault, who must not come back with a later load.
+ERASED_USERS = "erased_users"
+ERASED_SCHEMA = T.StructType([T.StructField("digest", T.StringType(), False)])
+
+
+def erased_digest(user_id: str) -> Column:
+    """What the vault keeps of an erased user's id, to know it again; no other table holds it."""
+    return F.sha2(F.concat(F.lit("erased user "), F.col(user_id).cast("string")), 256)
+
+
+def without_erased(store: TableStore, staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The staging rows as if erased users had never sent them; without erasures, the rows as they are."""
+    if not store.row_count(ERASED_USERS):
+        return staging
+    erased = store.read(ERASED_USERS, ERASED_SCHEMA).distinct().withColumn("_erased", F.lit(True))
+
+    def cleared(rows: DataFrame, column: str, spread_by: str, emptied: tuple[str, ...] = ()) -> DataFrame:
+        marked = look_up(rows.withColumn("digest", erased_digest(column)), "digest", erased, spread_by)
+        kept = marked if emptied else marked.where(F.col("_erased").isNull())
+        return kept.select(*[F.when(F.col("_erased").isNull(), F.col(c)).alias(c) if c in emptied else F.col(c) for c in rows.columns])
+
+    return staging | {
+        "users": cleared(staging["users"], "id", "id"),
+        "chat_groups": cleared(staging["chat_groups"], "admin_id", "id", ("admin_id",)),
+        "dialogs": cleared(cleared(staging["dialogs"], "message_to", "message_id", ("message_to",)), "message_from", "message_id", ("message_from", "message")),
+        "group_log": cleared(cleared(staging["group_log"], "user_id", "group_id"), "user_id_from", "user_id", ("user_id_from",)),
+    }
+
+
+def link_spec(table: str) -> LinkSpec:
+    return _LINKS[table]
+
+
 @dataclass(frozen=True)
 class LoadResult:
     table_name: str
@@ -229,9 +263,10 @@ def build_vault(
     as concurrent Spark jobs sharing the cluster.  ``rebuild=True`` first
     empties every vault table and what was set aside (staging is never touched).  A load already
     committed for this batch is skipped, which is what makes re-running a
-    stopped build finish it.
+    stopped build finish it.  Users erased from the vault stay out.
     """
     wanted = set(tables)
+    staging = without_erased(store, staging)
     if rebuild:
         for name in LOAD_ORDER:
             store.recreate(name)

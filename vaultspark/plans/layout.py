@@ -1,20 +1,16 @@
-"""Layout jobs: the event log by date and by calendar tier, and the vault bucketed by key."""
+"""Layout jobs: the event log by date and by calendar tier."""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vaultspark.model import LOAD_ORDER, TABLES
-from vaultspark.operators.layout import compact_by_tier, read_partitioned, tier_summary, write_bucketed, write_partitioned_by_date
-from vaultspark.plans.build import build_vault, read_vault
-from vaultspark.plans.vault_jobs import new_store, vault_row_counts_sql
+from vaultspark.operators.layout import compact_by_tier, read_partitioned, tier_summary, write_partitioned_by_date
 from vaultspark.session import join_path, new_workspace
 from vaultspark.sources.schemas import GROUP_LOG
-from vaultspark.sources.tables import read_all_staging, read_staging
+from vaultspark.sources.tables import read_staging
 
 #: Reference date of the calendar tiers of the event log.
 TIER_AS_OF = dt.date(2022, 7, 14)
@@ -41,23 +37,6 @@ def calendar_tier_compaction(spark: SparkSession, data_dir: str, as_of: dt.date
     return tier_summary(read_partitioned(spark, by_tier, tiered_schema), "event_date", as_of)
 
 
-def write_vault_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """Builds the vault and stores every table bucketed by its distribution key; rows read back per table."""
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store = new_store(spark, "bucketed")
-    build_vault(store, read_all_staging(spark, data_dir))
-    vault = read_vault(store)
-    database = f"vault_{uuid.uuid4().hex[:12]}"
-    location = join_path(store.root, "bucketed")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    counts = []
-    for name in LOAD_ORDER:
-        write_bucketed(vault[name], f"{database}.{name}", TABLES[name].distribute_by, n, join_path(location, name))
-        counts.append((name, spark.table(f"{database}.{name}").count()))
-    schema = T.StructType([T.StructField("table_name", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
-    return spark.createDataFrame(counts, schema)
-
-
 # ---- comparison queries (DuckDB over the typed tables) --------------------
 WRITE_DATE_PARTITIONED_SQL = """
 SELECT group_id, user_id, user_id_from, event, datetime, CAST(datetime AS DATE) AS event_date FROM group_log
@@ -73,5 +52,3 @@ SELECT CAST(CASE WHEN yb >= 2 THEN date_trunc('year', d) WHEN mb >= 3 THEN date_
        count(*) AS rows
 FROM a GROUP BY ALL
 """
-
-WRITE_VAULT_BUCKETED_SQL = f"SELECT table_name, n AS rows FROM ({vault_row_counts_sql()})"

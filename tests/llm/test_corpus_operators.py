@@ -25,9 +25,14 @@ def _docs(spark, rows, schema="doc_id bigint, text string, source string, score
 ODD = [(None, None, None, "a"), (7, "", "s", "b"), (7, " \n\t", None, None), (8, "One", "s", "c"), (8, "One", "s", "c")]
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("sorted_bytes, many", [(2_000_000, 1000), (3000, 3)])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, sorted_bytes, many):
+    """Also with suffix arrays so small, and anchors so soon split, that both happen to these few texts."""
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", sorted_bytes)
+    monkeypatch.setattr(repeated_bytes, "MANY_WINDOWS", many)
     passage = "".join(_sentence(9) for _ in range(12))
     texts = [_sentence(30) + passage + _sentence(5), passage[50:700], _sentence(80), passage[:399], "ab" * 500, "é" * 900, None, ""] + [_sentence(90)] * 2
+    texts += [_sentence(rng.randrange(20)) + passage[rng.randrange(60) : rng.randrange(450, 700)] + _sentence(9) for _ in range(12)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(0, texts[0]), (None, texts[2])]
     raw = [(t or "").encode() for _, t in rows]
     starts = Counter(t[i : i + 400] for t in raw for i in range(len(t) - 399))

@@ -73,10 +73,14 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that also start elsewhere in the corpus."""
+    """What is left of every document without the strings of 400 bytes that also start elsewhere in the corpus.
+
+    ``removed`` lists the runs of bytes that go, as (start, end).
+    """
     cut = repeated_bytes.without_repeated_bytes(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    spans = F.size("removed").cast("bigint")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
 def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,11 +12,18 @@ stands for all.  The different windows of an anchor go to one task, which
 builds their suffix array by induced sorting; suffixes that share ``LENGTH``
 bytes with a neighbour there are strings that occur twice.  Strings are
 judged on the texts as given, and never reach across documents.
+
+An anchor of many windows is split.  A string that holds it reaches at least
+half of its other bytes to one side, so windows that agree in those bytes on
+the left, and windows that agree in them on the right, are compared apart,
+and split again as long as they are too many for one suffix array.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +37,10 @@ from vaultspark.llm.words import mix, prefix_sums, span_hashes, text_slices
 
 LENGTH = 400
 HALF = LENGTH // 2
-#: Bytes of windows in one suffix array, about; the arrays it needs are about sixty times as large.
-SORTED_BYTES = 4_000_000
+#: Bytes of windows in one suffix array; the arrays it needs are about sixty times as large.
+SORTED_BYTES = 2_000_000
+#: Different windows of an anchor from which on they are dealt by the bytes beside it, too.
+MANY_WINDOWS = 1000
 
 _VALUES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -46,9 +55,9 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def anchor_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(text, start, end, anchor hash, window hash)`` of the window around each anchor; places count from the text's start."""
+    """``(text, start, anchor, end, anchor hash, window hash)`` of the window around each anchor; places count from the text's start."""
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     sums, start = prefix_sums(data, _VALUES), np.arange(len(data) - HALF + 1)
     hashes = span_hashes(sums, start, start + HALF) | np.uint64(1)
     least = _sliding(hashes, LENGTH - HALF + 1, np.minimum)
@@ -60,7 +69,7 @@ def anchor_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     text = np.searchsorted(offsets, at, "right") - 1
     start, end = np.maximum(at - HALF, offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
     window = mix(span_hashes(sums, start, end) + (at - start).astype(np.uint64))
-    return text, start - offsets[text], end - offsets[text], hashes[at], window
+    return text, start - offsets[text], at - offsets[text], end - offsets[text], hashes[at], window
 
 
 def repeated_in_windows(windows: list[bytes], text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,6 +101,38 @@ def repeated_in_windows(windows: list[bytes], text: np.ndarray, start: np.ndarra
     return window[np.append(True, edges)[: len(window)]], offset[np.append(True, edges)[: len(window)]], offset[np.append(edges, True)[: len(window)]]
 
 
+def beside(window: bytes, start: int, end: int, reach: int) -> Iterator[tuple[int, int, bytes]]:
+    """The part of a window between two places, longer by ``reach`` bytes to the left, then to the right, where there are so many."""
+    if start >= reach:
+        yield start - reach, end, window[start - reach : end]
+    if end + reach <= len(window):
+        yield start, end + reach, window[start : end + reach]
+
+
+def repeated_strings(windows: list[bytes], text: np.ndarray, start: np.ndarray, lead: np.ndarray, most_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(text, start, end)`` of the runs of repeated strings in windows whose anchors stand at ``lead``, in suffix arrays of up to ``most_bytes`` of windows.
+
+    Windows of several anchors may come together as long as they fit in one.
+    """
+    waiting = [(np.arange(len(windows)), lead, lead + HALF)]
+    while waiting:
+        chosen, left, right = waiting.pop()
+        own, length = [windows[i] for i in chosen.tolist()], int(right[0] - left[0])
+        if length == LENGTH:
+            places = set(zip(text[chosen].tolist(), (start[chosen] + left).tolist()))
+            if len(places) > 1:
+                yield text[chosen], start[chosen] + left, start[chosen] + right
+        elif sum(map(len, own)) <= most_bytes:
+            window, first, last = repeated_in_windows(own, text[chosen], start[chosen])
+            yield text[chosen][window], start[chosen][window] + first, start[chosen][window] + last + LENGTH
+        else:
+            groups: dict[tuple[int, bytes], list[tuple[int, int, int]]] = defaultdict(list)
+            for i, w, a, b in zip(chosen.tolist(), own, left.tolist(), right.tolist()):
+                for new_a, new_b, part in beside(w, a, b, (LENGTH - length + 1) // 2):
+                    groups[new_a - a, part].append((i, new_a, new_b))
+            waiting += [tuple(np.array(c) for c in zip(*rows)) for rows in groups.values() if len(rows) > 1]
+
+
 def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(<id>, n_bytes, removed, kept)`` for every row of ``docs``.
 
@@ -107,8 +148,8 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
         for batch in batches:
             keys, rows = batch.column(0).to_numpy().view(np.uint64), []
             for row, data, offsets in text_slices(batch.column(1)):
-                text, start, end, anchor, window = anchor_windows(data, offsets)
-                rows.append(np.stack([anchor, window, keys[text + row], (start << 10 | end - start).astype(np.uint64)], 1))
+                text, start, at, end, anchor, window = anchor_windows(data, offsets)
+                rows.append(np.stack([anchor, window, keys[text + row], (start << 20 | at - start << 10 | end - start).astype(np.uint64)], 1))
             rows = np.concatenate(rows) if rows else np.zeros((0, 4), np.uint64)
             part = (rows[:, 0] >> np.uint64(8)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
@@ -124,47 +165,56 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
             new_window = new_anchor | np.append(True, rows[1:, 1] != rows[:-1, 1])
             anchor, window = np.cumsum(new_anchor) - 1, np.cumsum(new_window) - 1
             repeated = np.bincount(window)[window] > 1
-            compared = new_window & (np.bincount(anchor[new_window])[anchor] > 1)
+            windows = np.bincount(anchor[new_window])[anchor] if len(rows) else anchor
+            compared = new_window & (windows > 1)
             for chosen, whole in ((repeated, True), (compared, False)):
-                start = (rows[chosen, 3] >> np.uint64(10)).astype(np.int64)
-                end = start + (rows[chosen, 3] & np.uint64(1023)).astype(np.int64)
-                columns = [as_long(rows[chosen, 2].copy()), start, end, as_long(rows[chosen, 0].copy()), np.full(len(start), whole)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "start", "end", "anchor", "repeated"])
+                start, lead, size = ((rows[chosen, 3] >> np.uint64(shift)).astype(np.int64) for shift in (20, 10, 0))
+                columns = [as_long(rows[chosen, 2].copy()), start, start + (size & 1023), lead & 1023, as_long(rows[chosen, 0].copy()), windows[chosen] > MANY_WINDOWS]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(np.full(len(start), whole))], ["row_key", "start", "end", "lead", "anchor", "many", "repeated"])
 
     found = texts.select("row_key", "text").mapInArrow(find, "part bigint, rows binary").repartition("part").sortWithinPartitions("part")
-    found = found.mapInArrow(twice, "row_key bigint, start bigint, end bigint, anchor bigint, repeated boolean")
-    wanted = found.where(~F.col("repeated")).groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("windows"))
+    found = found.mapInArrow(twice, "row_key bigint, start bigint, end bigint, lead bigint, anchor bigint, many boolean, repeated boolean")
+    wanted = found.where(~F.col("repeated")).groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "lead", "anchor", "many")).alias("windows"))
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                raw, held = batch.column(2)[i].as_py().encode(), batch.column(3)[i].values
-                start, end = held.field("start"), held.field("end")
-                window = pa.array([raw[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(1)[i], len(start)), start, held.field("anchor"), window], ["row_key", "start", "anchor", "window"])
-
-    def compared(table: pa.Table) -> pa.RecordBatch:
-        key, start = table.column("row_key").to_numpy(), table.column("start").to_numpy()
-        window, first, last = repeated_in_windows(table.column("window").to_pylist(), key, start)
-        columns = [key[window], start[window] + first, start[window] + last + LENGTH]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "start", "end"])
+                raw, rows = batch.column(2)[i].as_py().encode(), []
+                for w in batch.column(3)[i].as_py():
+                    start, lead, window = w["start"], w["lead"], raw[w["start"] : w["end"]]
+                    if not w["many"]:
+                        rows.append((start, lead, w["anchor"], window))
+                        continue
+                    for left, _, part in beside(window, lead, lead + HALF, HALF // 2):
+                        key = blake2b(part, digest_size=8, salt=bytes([left < lead])).digest()
+                        rows.append((start, lead, int.from_bytes(key, "little", signed=True), window))
+                start, lead, anchor, window = zip(*rows)
+                columns = [pa.repeat(batch.column(1)[i], len(rows)), *(pa.array(c, pa.int64()) for c in (start, lead, anchor)), pa.array(window, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["row_key", "start", "lead", "anchor", "window"])
+
+    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        columns = [table.column(c).to_numpy() for c in ("row_key", "start", "lead")]
+        for found in repeated_strings(table.column("window").to_pylist(), *columns, SORTED_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["row_key", "start", "end"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        most = SORTED_BYTES // (LENGTH + HALF)
         for batch in batches:
-            held += [batch] * (batch.num_rows > 0)
-            if sum(b.num_rows for b in held) * (LENGTH + HALF) >= SORTED_BYTES:
-                table = pa.Table.from_batches(held)
-                anchor = table.column("anchor").to_numpy()
-                whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may have more rows to come
-                if whole:
-                    yield compared(table.slice(0, whole))
-                    held = table.slice(whole).combine_chunks().to_batches()
+            for start in range(0, batch.num_rows, most // 4):
+                held.append(batch.slice(start, most // 4))
+                if sum(b.num_rows for b in held) >= most:
+                    table = pa.Table.from_batches(held)
+                    anchor = table.column("anchor").to_numpy()
+                    whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may have more rows to come
+                    if whole:
+                        yield from compared(table.slice(0, whole))
+                        held = table.slice(whole).combine_chunks().to_batches()
         if held:
-            yield compared(pa.Table.from_batches(held))
+            yield from compared(pa.Table.from_batches(held))
 
     # with the id, though it is not needed here, the texts are dealt as for the last join, and Spark deals them once
-    windows = texts.join(wanted, "row_key").select("id", "row_key", "text", "windows").mapInArrow(cut_out, "row_key bigint, start bigint, anchor bigint, window binary")
+    windows = texts.join(wanted, "row_key").select("id", "row_key", "text", "windows").mapInArrow(cut_out, "row_key bigint, start bigint, lead bigint, anchor bigint, window binary")
     spans = windows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row_key bigint, start bigint, end bigint")
     spans = spans.union(found.where("repeated").select("row_key", "start", "end"))
     spans = spans.distinct().groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

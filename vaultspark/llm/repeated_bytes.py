@@ -119,9 +119,11 @@ def repeated_strings(windows: list[bytes], text: np.ndarray, start: np.ndarray,
         chosen, left, right = waiting.pop()
         own, length = [windows[i] for i in chosen.tolist()], int(right[0] - left[0])
         if length == LENGTH:
-            places = set(zip(text[chosen].tolist(), (start[chosen] + left).tolist()))
-            if len(places) > 1:
-                yield text[chosen], start[chosen] + left, start[chosen] + right
+            place: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
+            for w, a, b, *at in zip(own, left.tolist(), right.tolist(), text[chosen].tolist(), (start[chosen] + left).tolist()):
+                place[w[a:b]].add(tuple(at))
+            found = np.array([at for places in place.values() if len(places) > 1 for at in places], np.int64).reshape(-1, 2)
+            yield found[:, 0], found[:, 1], found[:, 1] + LENGTH
         elif sum(map(len, own)) <= most_bytes:
             window, first, last = repeated_in_windows(own, text[chosen], start[chosen])
             yield text[chosen][window], start[chosen][window] + first, start[chosen][window] + last + LENGTH
@@ -130,7 +132,14 @@ def repeated_strings(windows: list[bytes], text: np.ndarray, start: np.ndarray,
             for i, w, a, b in zip(chosen.tolist(), own, left.tolist(), right.tolist()):
                 for new_a, new_b, part in beside(w, a, b, (LENGTH - length + 1) // 2):
                     groups[new_a - a, part].append((i, new_a, new_b))
-            waiting += [tuple(np.array(c) for c in zip(*rows)) for rows in groups.values() if len(rows) > 1]
+            together: list[tuple[int, int, int]] = []  # small groups share a suffix array
+            for rows in sorted((g for g in groups.values() if len(g) > 1), key=len):
+                if together and (len(together) + len(rows)) * (LENGTH + HALF) > most_bytes:
+                    waiting.append(tuple(np.array(c) for c in zip(*together)))
+                    together = []
+                together += rows
+            if together:
+                waiting.append(tuple(np.array(c) for c in zip(*together)))
 
 
 def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -199,7 +208,7 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        most = SORTED_BYTES // (LENGTH + HALF)
+        most = SORTED_BYTES * 4 // (LENGTH + HALF) // 5  # and up to a quarter more with the last rows read
         for batch in batches:
             for start in range(0, batch.num_rows, most // 4):
                 held.append(batch.slice(start, most // 4))

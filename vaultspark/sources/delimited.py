@@ -78,6 +78,12 @@ def first_fault(fields: Column, spec: StagingSpec) -> Column:
     return F.when(F.size(fields) != len(spec.fields), _refusal(F.lit(None), F.lit(FIELD_COUNT))).otherwise(F.coalesce(*faults))
 
 
+def typed_fields(fields: Column, spec: StagingSpec) -> list[Column]:
+    """The typed columns of a split line; NULL throughout where the number of fields is wrong."""
+    count_ok = F.size(fields) == len(spec.fields)
+    return [F.when(count_ok, _typed_value(F.get(fields, i), f)).cast(f.spark_type).alias(f.name) for i, f in enumerate(spec.fields)]
+
+
 def classify_lines(lines: DataFrame, spec: StagingSpec, line_col: str = "line") -> DataFrame:
     """Adds the typed fields, ``reason`` and ``column_name`` to each line.
 
@@ -86,11 +92,9 @@ def classify_lines(lines: DataFrame, spec: StagingSpec, line_col: str = "line")
     """
     fields = F.col(_FIELDS)
     with_fields = lines.withColumn(_FIELDS, F.split(F.col(line_col), ",", -1))
-    count_ok = F.size(fields) == len(spec.fields)
-    typed = [F.when(count_ok, _typed_value(F.get(fields, i), f)).cast(f.spark_type).alias(f.name) for i, f in enumerate(spec.fields)]
     fault = first_fault(fields, spec)
     keep = [F.col(c) for c in lines.columns]
-    return with_fields.select(*keep, *typed, fault["reason"].alias("reason"), fault["column_name"].alias("column_name"))
+    return with_fields.select(*keep, *typed_fields(fields, spec), fault["reason"].alias("reason"), fault["column_name"].alias("column_name"))
 
 
 def classify_delivery(lines: DataFrame, specs: tuple[StagingSpec, ...]) -> DataFrame:

@@ -39,6 +39,8 @@ class StagingSpec:
     fields: tuple[Field, ...]
     key: str | None = None
     generated_id: str | None = None
+    #: The column in which people write what they like, commas included.
+    free_text: str | None = None
 
     @property
     def field_names(self) -> list[str]:
@@ -59,6 +61,7 @@ USERS = StagingSpec(
     table="users",
     file_prefix="users",
     key="id",
+    free_text="chat_name",
     fields=(
         Field("id", "bigint", required=True),
         Field("chat_name", "text", max_length=200),
@@ -72,6 +75,7 @@ GROUPS = StagingSpec(
     table="chat_groups",
     file_prefix="groups",
     key="id",
+    free_text="group_name",
     fields=(
         Field("id", "bigint", required=True),
         Field("admin_id", "bigint"),
@@ -85,6 +89,7 @@ DIALOGS = StagingSpec(
     table="dialogs",
     file_prefix="dialogs",
     key="message_id",
+    free_text="message",
     fields=(
         Field("message_id", "bigint", required=True),
         Field("message_ts", "timestamp"),

@@ -92,6 +92,17 @@ def stream_link_user_group_activity(spark: SparkSession, data_dir: str) -> DataF
     return jobs.read_batches(spark, sink, jobs.LINK_SCHEMA)
 
 
+def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vault of the typed tables, kept current while two deliveries stream in; rows per hub and link before and after."""
+    vault, staging, checkpoint = new_store(spark, "streamed_vault"), new_store(spark, "streamed_staging"), _paths(spark, "stream_vault_load")[1]
+    build_vault(vault, read_all_staging(spark, data_dir), tables=jobs.STREAMED_TABLES)
+    before = {name: vault.row_count(name) for name in jobs.STREAMED_TABLES}
+    lines = [_table_stream(spark, data_dir, name, jobs.LANDING_SCHEMA) for name in ("landing_lines", "redelivery_lines")]
+    jobs.load_vault(lines[0].unionByName(lines[1]), staging, vault, checkpoint)
+    rows = [(name, n, vault.row_count(name)) for name, n in before.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # ---- comparison queries (DuckDB over the typed tables) --------------------
 STREAM_GROUP_EVENT_COUNTS_HOURLY_SQL = """
 SELECT group_id, date_trunc('hour', datetime) AS window_start, count(*) AS events,

@@ -17,6 +17,7 @@ stopped job restarts where it left off.  Sinks are exactly-once:
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
@@ -27,10 +28,15 @@ from pyspark.sql import types as T
 
 from vaultspark.functions.keys import hash_key
 from vaultspark.functions.timeutil import micros_to_ntz, ntz_micros
-from vaultspark.operators.store import path_exists, read_small_files, write_small_file
+from vaultspark.model import HUBS, LINKS
+from vaultspark.operators.store import TableStore, path_exists, read_small_file, read_small_files, small_file_names, write_small_file
+from vaultspark.operators.upkeep import latest_only
+from vaultspark.operators.vault import Batch
+from vaultspark.plans.build import build_vault
+from vaultspark.plans.staging_jobs import stage_delivery
 from vaultspark.session import empty_frame, join_path
 from vaultspark.sources.delimited import accepted_rows, classify_lines, lines_of_kind, refused_rows
-from vaultspark.sources.schemas import GROUP_LOG
+from vaultspark.sources.schemas import GROUP_LOG, STAGING_SPECS
 
 BATCH_COL = "_batch"
 
@@ -238,6 +244,46 @@ def maintain_activity_link(stream: DataFrame, users_hub: DataFrame, groups_hub:
     run_until_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
 
 
+#: The vault tables that a stream keeps current: hubs first, then links.
+STREAMED_TABLES = (*(h.table for h in HUBS), *(link.table for link in LINKS))
+#: Micro-batches after which the load logs are summed up, so that a restart reads few files.
+BATCHES_PER_SUMMARY = 50
+
+
+def _load_time(spark: SparkSession, folder: str, batch_id: int) -> dt.datetime:
+    """When a micro-batch was first tried; the same for every later try."""
+    tries = [json.loads(read_small_file(spark, join_path(folder, n))) for n in small_file_names(spark, folder) if n.startswith(f"batch-{batch_id}-")]
+    if not tries:
+        tries = [dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0).isoformat()]
+        write_small_file(spark, join_path(folder, f"batch-{batch_id}-{uuid.uuid4().hex}.json"), json.dumps(tries[0]))
+    return dt.datetime.fromisoformat(min(tries))
+
+
+def load_vault(stream: DataFrame, staging: TableStore, vault: TableStore, checkpoint: str) -> None:
+    """Stages streamed lines of any delivered file and keeps the vault's hubs and links current with them.
+
+    Every micro-batch is one batch of both stores, named by its number: each
+    table commits it once, so a stopped batch goes on with the tables that
+    miss it.  Link rows whose user or group is unknown wait in the link's
+    set-aside table, and every batch looks them up again; the order of the
+    lines and their split into batches make no difference to the keys stored.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, f"stream-{batch_id}"
+        time = _load_time(spark, join_path(checkpoint, "_load_times"), batch_id)
+        staged = stage_delivery(staging, batch, batch_key=name)
+        if failed := [f"{r.table}: {r.error}" for r in staged if r.error]:
+            raise RuntimeError(f"micro-batch {batch_id} was not staged: {'; '.join(failed)}")
+        rows = {s.table: staging.read_entry(staging.committed(s.table, name), s.table_schema).select(*s.field_names) for s in STAGING_SPECS}
+        build_vault(vault, rows, Batch(load_dt=time, load_src=name), STREAMED_TABLES)
+        if batch_id % BATCHES_PER_SUMMARY == BATCHES_PER_SUMMARY - 1:
+            staging.replace_log({}, {})
+            vault.replace_log({f"{link.table}_set_aside": latest_only(vault, f"{link.table}_set_aside") for link in LINKS}, {})
+
+    run_until_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
+
+
 SESSION_EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("message_from", T.LongType(), True),

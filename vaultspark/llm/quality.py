@@ -113,7 +113,7 @@ def isotonic(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> QualityModel:
-    """Fit on every document that has a label (0 or 1); needs at least one.
+    """Fit on every document that has a label (0 or 1); without any, all texts score 0.5.
 
     Labels without an id or value are left out; repeated ones are averaged.
     """
@@ -146,7 +146,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
 
     first, second, count = summed_arrays(rows, moments, 3)
     if not count[0]:
-        raise ValueError("no document has a label")
+        nothing = np.zeros(width)
+        return QualityModel(nothing, nothing + 1, np.zeros((width, 1)), np.zeros(1), np.zeros(2), np.zeros(1), np.full(1, 0.5))
     centre = first / count
     scale = np.sqrt(np.maximum(second / count - centre**2, 0)) + 1e-3
     rng = np.random.default_rng(11)

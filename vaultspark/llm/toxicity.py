@@ -155,7 +155,7 @@ def fit_linear(text: np.ndarray, slot: np.ndarray, target: np.ndarray, lexicon:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Fit voters, label model and classifier; needs at least one labelled document.
+    """Fit voters, label model and classifier; without any labelled document, all texts score 0.5.
 
     The lexicon holds common insults and what the labels teach: words that
     toxic documents hold far more often than others.  At most ``TRAINING_DOCUMENTS`` labelled documents
@@ -181,7 +181,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     training = docs.select(key.alias("key"), F.col(text_column).alias("text")).join(sample, "key").select("text", "label")
     rows = training.mapInArrow(slots, "slots binary, patterns binary, label double").toArrow()
     if not rows.num_rows:
-        raise ValueError("no document has a label")
+        return ToxicityModel(np.zeros(SLOTS), 0.0)
     first = {}
     for i, words_held in enumerate(rows.column("slots").to_pylist()):
         first.setdefault(words_held, i)

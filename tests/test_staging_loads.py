@@ -42,10 +42,23 @@ def test_counts_come_from_what_was_stored(spark, delivery, monkeypatch):
     got = {r.file_path: (r.accepted, r.refused) for r in stored_per_file(store, delivery, stage_delivery(store, delivery)).collect()}
     assert got == {"in/groups_a.csv": (1, 1), "in/groups_b.csv": (1, 0), "in/group_log.csv": (1, 1), "in/notes.csv": (0, 1)}
 
-    _stop_writes_to(monkeypatch, "chat_groups")
-    store = TableStore(spark, new_workspace(spark, "t_counts"))
-    got = {r.file_path: (r.accepted, r.refused) for r in stored_per_file(store, delivery, stage_delivery(store, delivery)).collect()}
-    assert got == {"in/groups_a.csv": (None, None), "in/groups_b.csv": (None, None), "in/group_log.csv": (1, 1), "in/notes.csv": (0, 1)}
+
+def test_a_file_that_fails_keeps_no_other_out(spark, delivery, monkeypatch):
+    append, store = TableStore.append, TableStore(spark, new_workspace(spark, "t_counts"))
+
+    def failing(self, name, rows, *args):
+        if name == "chat_groups" and not rows.where("file_path = 'in/groups_b.csv'").isEmpty():
+            raise OSError("made-up disk failure")
+        return append(self, name, rows, *args)
+
+    def load():
+        return {r.file_path: (r.accepted, r.refused) for r in stored_per_file(store, delivery, stage_delivery(store, delivery, batch_key="monday")).collect()}
+
+    whole = {"in/groups_a.csv": (1, 1), "in/groups_b.csv": (1, 0), "in/group_log.csv": (1, 1), "in/notes.csv": (0, 1)}
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "append", failing)
+        assert load() == whole | {"in/groups_b.csv": (None, None)}
+    assert load() == load() == whole
 
 
 @pytest.mark.parametrize("spec, stopped", [(GROUPS, "chat_groups"), (GROUP_LOG, "group_log_reasons"), (GROUP_LOG, "group_log_refused_lines")])

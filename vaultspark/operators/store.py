@@ -238,6 +238,13 @@ class TableStore:
             unused = [e.path for e in before if e.path and e.path not in used] + old_files
             return [path for path in dict.fromkeys(unused) if not self._remove(path)]
 
+    def withdraw(self, table: str, batch_key: str) -> None:
+        """Takes back what this batch has added to the table."""
+        live = self.live_entries(table)
+        kept = [e for e in live if e.batch_key != batch_key]
+        if len(kept) < len(live):
+            self.replace_log({table: kept}, {})
+
     def new_folder(self, *parts: str) -> str:
         """A path below the store's root for a folder that this object is about to write."""
         path = join_path(self.root, *parts)

@@ -17,6 +17,7 @@ under the same batch key skips the parts that are already stored.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -45,6 +46,7 @@ class StageResult:
     accepted: int
     refused: int
     error: str | None = None
+    failed_files: tuple[str, ...] = ()
 
 
 def with_generated_id(rows: DataFrame, id_col: str, first_id: int) -> DataFrame:
@@ -80,13 +82,30 @@ def stage_file_kind(store: TableStore, lines: DataFrame, spec: StagingSpec, batc
 def stage_delivery(
     store: TableStore, lines: DataFrame, specs: tuple[StagingSpec, ...] = STAGING_SPECS, batch_key: str | None = None
 ) -> list[StageResult]:
-    """Loads every file type of a delivery independently and concurrently."""
+    """Loads every file of a delivery independently, the file types concurrently.
+
+    Files of one type are loaded together; if that fails, one by one, so a
+    file that can't be loaded keeps no other one out.  Repeating a load with
+    the same batch key loads the files that are missing.
+    """
 
     def run(spec: StagingSpec) -> StageResult:
-        try:
-            return stage_file_kind(store, lines, spec, batch_key)
-        except Exception as exc:  # one file type failing must not stop the others
-            return StageResult(spec.table, 0, 0, f"{type(exc).__name__}: {exc}")
+        key = batch_key or f"once-{uuid.uuid4().hex}"
+        by_file = f"{key}|"
+        if not any((e.batch_key or "").startswith(by_file) for e in store.live_entries(spec.table)):
+            try:
+                return stage_file_kind(store, lines, spec, key)
+            except Exception as exc:
+                _LOG.warning("%s: the files are loaded one by one after %s", spec.table, exc)
+            for table in (spec.table, f"{spec.table}_reasons", f"{spec.table}_refused_lines"):
+                store.withdraw(table, key)
+        done, errors = [], {}
+        for file in [r.file_path for r in lines_of_kind(lines, spec).select("file_path").distinct().collect()]:
+            try:
+                done.append(stage_file_kind(store, lines.where(F.col("file_path") == file), spec, f"{by_file}{file}"))
+            except Exception as exc:  # one file failing must not stop the others
+                errors[file] = f"{file}: {type(exc).__name__}: {exc}"
+        return StageResult(spec.table, sum(r.accepted for r in done), sum(r.refused for r in done), "; ".join(errors.values()) or None, tuple(errors))
 
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         return list(pool.map(run, specs))
@@ -142,7 +161,7 @@ def stored_per_file(store: TableStore, lines: DataFrame, results: list[StageResu
         unknown = unknown & ~name.startswith(spec.file_prefix)
         if result.error:
             _LOG.error("%s was not loaded: %s", result.table, result.error)
-            failed = failed | name.startswith(spec.file_prefix)
+            failed = failed | F.col("file_path").isin(*result.failed_files)
     stored = [
         store.read(f"{r.table}{suffix}", FILE_SCHEMA).select("file_path", F.lit(accepted).alias("_accepted"), F.lit(1 - accepted).alias("_refused"))
         for r in results

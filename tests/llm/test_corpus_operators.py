@@ -25,7 +25,7 @@ def _docs(spark, rows, schema="doc_id bigint, text string, source string, score
 ODD = [(None, None, None, "a"), (7, "", "s", "b"), (7, " \n\t", None, None), (8, "One", "s", "c"), (8, "One", "s", "c")]
 
 
-@pytest.mark.parametrize("sorted_bytes, many", [(2_000_000, 1000), (3000, 3)])
+@pytest.mark.parametrize("sorted_bytes, many", [(2_000_000, 3333), (3000, 3)])
 def test_repeated_bytes_equal_brute_force(spark, monkeypatch, sorted_bytes, many):
     """Also with suffix arrays so small, and anchors so soon split, that both happen to these few texts."""
     monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", sorted_bytes)

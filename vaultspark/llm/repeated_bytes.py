@@ -39,8 +39,8 @@ LENGTH = 400
 HALF = LENGTH // 2
 #: Bytes of windows in one suffix array; the arrays it needs are about sixty times as large.
 SORTED_BYTES = 2_000_000
-#: Different windows of an anchor from which on they are dealt by the bytes beside it, too.
-MANY_WINDOWS = 1000
+#: Different windows of an anchor, as many as one suffix array holds, beyond which they are dealt by the bytes beside it.
+MANY_WINDOWS = SORTED_BYTES // (LENGTH + HALF)
 
 _VALUES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -109,24 +109,29 @@ def beside(window: bytes, start: int, end: int, reach: int) -> Iterator[tuple[in
         yield start, end + reach, window[start : end + reach]
 
 
-def repeated_strings(windows: list[bytes], text: np.ndarray, start: np.ndarray, lead: np.ndarray, most_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(text, start, end)`` of the runs of repeated strings in windows whose anchors stand at ``lead``, in suffix arrays of up to ``most_bytes`` of windows.
+def repeated_strings(windows: list[bytes], text: np.ndarray, start: np.ndarray, lead: np.ndarray, most_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(window, first, end)``: the run of repeated strings around the anchor (at ``lead``) of each window that has any.
 
-    Windows of several anchors may come together as long as they fit in one.
+    Windows of several anchors may come together.  Suffix arrays hold up to
+    ``most_bytes`` of windows.
     """
+    first, end = np.full(len(windows), 1 << 20), np.zeros(len(windows), np.int64)
     waiting = [(np.arange(len(windows)), lead, lead + HALF)]
     while waiting:
         chosen, left, right = waiting.pop()
         own, length = [windows[i] for i in chosen.tolist()], int(right[0] - left[0])
         if length == LENGTH:
-            place: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
-            for w, a, b, *at in zip(own, left.tolist(), right.tolist(), text[chosen].tolist(), (start[chosen] + left).tolist()):
-                place[w[a:b]].add(tuple(at))
-            found = np.array([at for places in place.values() if len(places) > 1 for at in places], np.int64).reshape(-1, 2)
-            yield found[:, 0], found[:, 1], found[:, 1] + LENGTH
+            alike: dict[bytes, list[int]] = defaultdict(list)
+            for i, (w, a, b) in enumerate(zip(own, left.tolist(), right.tolist())):
+                alike[w[a:b]].append(i)
+            place = list(zip(text[chosen].tolist(), (start[chosen] + left).tolist()))
+            twice = np.array([i for same in alike.values() if len({place[i] for i in same}) > 1 for i in same], np.int64)
+            np.minimum.at(first, chosen[twice], left[twice])
+            np.maximum.at(end, chosen[twice], right[twice])
         elif sum(map(len, own)) <= most_bytes:
-            window, first, last = repeated_in_windows(own, text[chosen], start[chosen])
-            yield text[chosen][window], start[chosen][window] + first, start[chosen][window] + last + LENGTH
+            window, low, high = repeated_in_windows(own, text[chosen], start[chosen])
+            np.minimum.at(first, chosen[window], low)
+            np.maximum.at(end, chosen[window], high + LENGTH)
         else:
             groups: dict[tuple[int, bytes], list[tuple[int, int, int]]] = defaultdict(list)
             for i, w, a, b in zip(chosen.tolist(), own, left.tolist(), right.tolist()):
@@ -140,6 +145,8 @@ def repeated_strings(windows: list[bytes], text: np.ndarray, start: np.ndarray,
                 together += rows
             if together:
                 waiting.append(tuple(np.array(c) for c in zip(*together)))
+    found = np.flatnonzero(end)
+    return found, first[found], end[found]
 
 
 def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -201,10 +208,11 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
                 columns = [pa.repeat(batch.column(1)[i], len(rows)), *(pa.array(c, pa.int64()) for c in (start, lead, anchor)), pa.array(window, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["row_key", "start", "lead", "anchor", "window"])
 
-    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = [table.column(c).to_numpy() for c in ("row_key", "start", "lead")]
-        for found in repeated_strings(table.column("window").to_pylist(), *columns, SORTED_BYTES):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["row_key", "start", "end"])
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        text, start, lead = (table.column(c).to_numpy() for c in ("row_key", "start", "lead"))
+        window, first, end = repeated_strings(table.column("window").to_pylist(), text, start, lead, SORTED_BYTES)
+        columns = [text[window], start[window] + first, start[window] + end]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "start", "end"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -217,10 +225,10 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
                     anchor = table.column("anchor").to_numpy()
                     whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may have more rows to come
                     if whole:
-                        yield from compared(table.slice(0, whole))
+                        yield compared(table.slice(0, whole))
                         held = table.slice(whole).combine_chunks().to_batches()
         if held:
-            yield from compared(pa.Table.from_batches(held))
+            yield compared(pa.Table.from_batches(held))
 
     # with the id, though it is not needed here, the texts are dealt as for the last join, and Spark deals them once
     windows = texts.join(wanted, "row_key").select("id", "row_key", "text", "windows").mapInArrow(cut_out, "row_key bigint, start bigint, lead bigint, anchor bigint, window binary")

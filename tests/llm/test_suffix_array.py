@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given, settings

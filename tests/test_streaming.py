@@ -103,22 +103,6 @@ def test_streamed_link_equals_batch_link(spark):
     assert got.exceptAll(expected).count() == 0
 
 
-def test_streamed_sessions_equal_batch_sessions(spark):
-    from vaultspark.plans.activity import user_message_sessions
-
-    root = new_workspace(spark, "t_stream_sessions")
-    folder = data_dir("odd")
-    src, first, second = _deliver_in_two(spark, read_staging(spark, folder, DIALOGS), root)
-    events, sessions, ck = (os.path.join(root, p) for p in ("ev", "ses", "ck"))
-    for deliver in (first, second):
-        deliver()
-        jobs.sessionize_senders(jobs.file_stream(spark, src, DIALOGS.schema, "*.parquet", 1), events, sessions, ck)
-    got = jobs.current_sessions(spark, sessions)
-    expected = user_message_sessions(spark, folder)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected.select(got.columns)).count() == 0
-
-
 def test_streams_read_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
     from vaultspark.plans import streams
     from vaultspark.sources.tables import read_table

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultspark.plans.build import build_vault, read_vault
 from vaultspark.plans.vault_jobs import new_store
 from vaultspark.session import join_path, new_workspace
+from vaultspark.sources.delimited import accepted_rows, classify_lines, lines_of_kind
 from vaultspark.sources.schemas import DIALOGS, GROUP_LOG
 from vaultspark.sources.tables import read_all_staging, table_path
-from vaultspark.streaming import jobs
+from vaultspark.streaming import jobs, sessions
 
-#: Files per micro-batch when streaming a folder of delivered files.
-FILES_PER_TRIGGER = 1
+#: Bytes of the files that form a micro-batch when a folder of delivered files is streamed.
+BYTES_PER_TRIGGER = 64 << 30
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -33,7 +34,7 @@ def _table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> Dat
     letter is written as one.
     """
     path = table_path(data_dir, table)
-    return jobs.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, files_per_trigger=FILES_PER_TRIGGER)
+    return jobs.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def stream_dialogs_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,24 @@ def stream_approx_daily_senders(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders' message sessions kept equal to the batch sessionization as the message stream arrives."""
     root = new_workspace(spark, "stream_user_sessions")
-    events, sessions, checkpoint = (join_path(root, p) for p in ("events", "sessions", "checkpoint"))
-    jobs.sessionize_senders(_table_stream(spark, data_dir, "dialogs", DIALOGS.schema), events, sessions, checkpoint)
-    return jobs.current_sessions(spark, sessions)
+    sessions.sessionize_senders(_table_stream(spark, data_dir, "dialogs", DIALOGS.schema), root)
+    return sessions.current_sessions(spark, root)
+
+
+def stream_user_sessions_exact_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders' sessions over the stored messages and those of two deliveries, all read as one stream.
+
+    A pause of exactly thirty minutes keeps a session open, one microsecond
+    more ends it.  Delivered messages are often late and then join, extend or
+    merge the sessions of stored ones.
+    """
+    root = new_workspace(spark, "stream_user_sessions_exact_gap")
+    messages = _table_stream(spark, data_dir, "dialogs", DIALOGS.schema)
+    for name in ("landing_lines", "redelivery_lines"):
+        lines = lines_of_kind(_table_stream(spark, data_dir, name, jobs.LANDING_SCHEMA), DIALOGS)
+        messages = messages.unionByName(accepted_rows(classify_lines(lines, DIALOGS), DIALOGS))
+    sessions.sessionize_senders(messages, root)
+    return sessions.current_sessions(spark, root)
 
 
 def stream_stage_group_log(spark: SparkSession, data_dir: str) -> DataFrame:

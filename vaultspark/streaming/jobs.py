@@ -49,11 +49,18 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` (or one file) matching ``pattern`` as a stream, new files forming new micro-batches."""
+def file_stream(
+    spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files of ``folder`` (or one file) matching ``pattern`` as a stream, new files forming new micro-batches.
+
+    A micro-batch takes at most ``files_per_trigger`` files, or files of about ``bytes_per_trigger`` together, but not both.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -282,52 +289,3 @@ def load_vault(stream: DataFrame, staging: TableStore, vault: TableStore, checkp
             vault.replace_log({f"{link.table}_set_aside": latest_only(vault, f"{link.table}_set_aside") for link in LINKS}, {})
 
     run_until_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
-
-
-SESSION_EVENTS_SCHEMA = T.StructType(
-    [
-        T.StructField("message_from", T.LongType(), True),
-        T.StructField("message_id", T.LongType(), True),
-        T.StructField("message_ts", T.TimestampNTZType(), True),
-    ]
-)
-SESSIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("message_from", T.LongType(), True),
-        T.StructField("session_start", T.TimestampNTZType(), True),
-        T.StructField("session_end", T.TimestampNTZType(), True),
-        T.StructField("messages", T.LongType(), True),
-    ]
-)
-
-
-def sessionize_senders(stream: DataFrame, events_sink: str, sessions_sink: str, checkpoint: str, gap_seconds: int = 30 * 60) -> None:
-    """Keeps each sender's sessions equal to the batch sessionization of everything seen so far.
-
-    Every micro-batch appends its messages to an event store and then
-    re-sessionizes only the senders it touched, over their whole stored
-    history, so a late message can merge two sessions or split none.  The
-    current sessions of a sender are those of the latest batch that touched
-    it (see :func:`current_sessions`).
-    """
-    from vaultspark.operators.ranking import sessions
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col("message_from").isNotNull() & F.col("message_ts").isNotNull()).select(*SESSION_EVENTS_SCHEMA.fieldNames())
-        write_batch(rows, events_sink, batch_id)
-        touched = spark.read.parquet(batch_folder(events_sink, batch_id)).select("message_from").distinct()
-        history = read_batches(spark, events_sink, SESSION_EVENTS_SCHEMA, before=batch_id + 1).join(touched, "message_from", "left_semi")
-        firsts = history.groupBy("message_from", "message_id").agg(F.min("message_ts").alias("message_ts"))
-        found = sessions(firsts, "message_from", "message_ts", "message_id", gap_seconds)
-        write_batch(found.select("message_from", "session_start", "session_end", F.col("items").alias("messages")), sessions_sink, batch_id)
-
-    run_until_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
-
-
-def current_sessions(spark: SparkSession, sessions_sink: str) -> DataFrame:
-    """Each sender's sessions from the latest micro-batch that touched the sender."""
-    full = T.StructType(list(SESSIONS_SCHEMA.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-    log = spark.read.schema(full).parquet(sessions_sink)
-    latest = log.groupBy("message_from").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return log.join(latest, ["message_from", BATCH_COL], "left_semi").drop(BATCH_COL)

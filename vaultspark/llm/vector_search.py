@@ -2,8 +2,10 @@
 
 The vectors are dealt to shards of bounded size.  Each shard builds a
 hierarchical navigable small-world graph: every vector is on the lowest
-layer, each higher layer holds a random sixteenth of the one below, and a
-layer is one array of neighbour numbers.  Queries pass through every shard
+layer, and a layer is one array of neighbour numbers.  Each higher layer holds
+a random sixteenth of the one below, and besides one vector for every part of
+it that those cannot reach, such as a tight cluster whose vectors link only to
+one another; so a search from the top can reach every vector.  Queries pass through every shard
 in blocks: from the top layer down, a beam of the nearest vectors found so
 far is expanded until no neighbour improves it.  The shards' answers are
 merged, with distances computed in double precision on the given vectors.
@@ -24,8 +26,8 @@ from vaultspark.llm.vectors import matrix, usable
 SHARD_SIZE = 6000
 #: Neighbours chosen for each vector; with those that choose it, up to twice as many are kept.
 LINKS = 20
-#: Width of the beam on the lowest layer.
-BEAM = 160
+#: Width of the beam on the lowest layer, and on those above it.
+BEAM, UPPER_BEAM = 160, 24
 #: Queries that one step of the search handles together.
 QUERY_BLOCK = 128
 
@@ -36,15 +38,35 @@ class SmallWorld:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors.astype(np.float32)
         self.norms = (self.vectors**2).sum(1)
-        heights = np.random.default_rng(5).geometric(15 / 16, len(vectors))
+        rng, members = np.random.default_rng(5), np.arange(len(vectors))
         self.layers = []
-        for layer in range(1, heights.max() + 1):
-            members = np.flatnonzero(heights >= layer)
+        while True:
             neighbours = np.full((len(vectors), 2 * LINKS), -1, np.int32)
             if len(members) > 1:
                 neighbours[members] = self._linked(members)
             self.layers.append(neighbours)
-        self.entry = int(np.argmax(heights))
+            if len(members) <= LINKS + 1:  # all are linked with all
+                break
+            members = self._above(neighbours, members, members[rng.random(len(members)) < 1 / 16])
+        self.entry = int(members[0])
+
+    @staticmethod
+    def _above(neighbours: np.ndarray, members: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The next layer's vectors: those chosen, and one for every part of this layer that no earlier one reaches."""
+        reached, chosen = np.zeros(len(neighbours), bool), chosen.tolist()
+
+        def spread(new: np.ndarray) -> None:
+            while len(new):
+                reached[new] = True
+                new = np.unique(neighbours[new])
+                new = new[(new >= 0) & ~reached[new]]
+
+        spread(np.array(chosen, np.int64))
+        for vector in members.tolist():
+            if not reached[vector]:
+                chosen.append(vector)
+                spread(np.array([vector]))
+        return np.sort(chosen)
 
     def _linked(self, members: np.ndarray) -> np.ndarray:
         x, norms, n = self.vectors[members], self.norms[members], len(members)
@@ -81,7 +103,7 @@ class SmallWorld:
         queries = queries.astype(np.float32)
         found = np.full((len(queries), 1), self.entry)
         for neighbours in reversed(self.layers[1:]):
-            found = self._expand(queries, neighbours, found, 8)
+            found = self._expand(queries, neighbours, found, UPPER_BEAM)
         return self._expand(queries, self.layers[0], found, min(beam, len(self.vectors)))
 
     def _expand(self, queries: np.ndarray, neighbours: np.ndarray, start: np.ndarray, beam: int) -> np.ndarray:
@@ -136,9 +158,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id"
     def answers(graph: SmallWorld, exact: np.ndarray, ids: list[list[int]], batch: pa.RecordBatch) -> pa.RecordBatch:
         queries, own, out = matrix(batch.column(3)), batch.column(2).to_pylist(), []
         for number, (query, found) in enumerate(zip(own, graph.search(queries))):
-            found = found[found >= 0][: 2 * k + 8]
+            found = found[found >= 0]
             scores = np.sqrt(((exact[found] - queries[number]) ** 2).sum(1))
-            near = sorted((s, i) for s, f in zip(scores.tolist(), found) for i in ids[f] if i != query)[:k]
+            first = np.flatnonzero(scores <= np.sort(scores)[: k + 1][-1])  # one may be the query's own vector
+            near = sorted((s, i) for s, f in zip(scores[first].tolist(), found[first]) for i in ids[f] if i != query)[:k]
             out += [(query, i, s) for s, i in near]
         columns = zip(*out) if out else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names)
@@ -163,7 +186,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id"
                     for c in range(a, b, QUERY_BLOCK):
                         yield answers(graph, exact, ids, batch.slice(c, min(QUERY_BLOCK, b - c)))
 
-    dealt = index.unionByName(asked).repartition("width", "shard").sortWithinPartitions("width", "shard", F.col("query").asc_nulls_first())
+    dealt = index.unionByName(asked).repartition("width", "shard").sortWithinPartitions("width", "shard", F.col("query").asc_nulls_first(), "ids")
     found = dealt.mapInArrow(search, f"query_id bigint, `{id_column}` bigint, score double").distinct()
     best = Window.partitionBy("query_id").orderBy("score", id_column)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), id_column, "score")

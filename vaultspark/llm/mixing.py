@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 #: Steps of the rank at which words are summed to find where each source's sample ends.
 RANK_STEPS = 4096
+#: Bytes up to which a table of one row per source goes to the documents; beyond that, both are shuffled by source.
+MOST_SENT = 16 << 20
 
 
 def n_words(text: Column) -> Column:
@@ -24,6 +26,12 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def _sent_if_small(by_source: DataFrame) -> DataFrame:
+    """A stored table of one row per source, marked to be sent to every task if its size allows."""
+    size = by_source.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 100).alias("bytes")).first().bytes
+    return F.broadcast(by_source) if (size or 0) <= MOST_SENT else by_source
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: float, most_copies: int) -> DataFrame:
     """``(source, source_size, target)`` from ``(source, source_size)``.
 
@@ -78,7 +86,7 @@ def mix_sources(
     sizes = every.where("size > 0")
     targets = source_targets(every.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most_copies)
     even = sizes.groupBy("source").agg((F.sum(F.col("size") * F.col("preference")) / F.sum("size")).alias("usual"))
-    plan = targets.alias("t").join(even.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source"))).select("t.*", "usual").checkpoint()
+    plan = _sent_if_small(targets.alias("t").join(even.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source"))).select("t.*", "usual").checkpoint())
 
     def ranked(df: DataFrame, plan: DataFrame) -> DataFrame:
         df = df.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")), "left").select("d.*", *[f"p.{c}" for c in plan.columns if c != "source"])
@@ -103,7 +111,7 @@ def mix_sources(
     cut = last.where("before <= need").groupBy("source").agg(F.max("rank").alias("cut"))
     plan = plan.alias("p").join(ends.alias("e"), F.col("p.source").eqNullSafe(F.col("e.source")), "left").join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left")
     upto = F.coalesce(F.col("c.cut"), F.col("e.step") / RANK_STEPS - 1e-15, F.lit(1 - 1e-15))
-    plan = plan.select("p.*", upto.alias("upto")).checkpoint()
+    plan = _sent_if_small(plan.select("p.*", upto.alias("upto")).checkpoint())
     copies = (F.col("whole") + (F.col("rank") <= F.col("upto")).cast("int")).cast("int")
     sized = ranked(rows, plan).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
     return sized.select(

@@ -64,3 +64,16 @@ def test_stored_and_delivered_messages_equal_the_batch_rule(spark):
     got = streams.stream_user_sessions_exact_gap(spark, folder)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).isEmpty()
+
+
+def test_sessions_of_another_gap_from_the_same_messages(spark):
+    """Nothing is stored per slot of time, so any gap can be read, and a sender's quiet years cost nothing."""
+    start = dt.datetime(2001, 1, 1)
+    messages = [(1, i, start + dt.timedelta(minutes=m)) for i, m in enumerate((0, 1, 3, 20, 45, 5_000_000))]
+    root = new_workspace(spark, "t_gaps")
+    rows = spark.createDataFrame(messages, "message_from bigint, message_id bigint, message_ts timestamp_ntz")
+    rows.write.parquet(os.path.join(root, "incoming"))
+    sessionize_senders(file_stream(spark, os.path.join(root, "incoming"), rows.schema), os.path.join(root, "state"))
+    for gap_seconds, sizes in ((60, [2, 1, 1, 1, 1]), (120, [3, 1, 1, 1]), (1800, [5, 1])):
+        found = current_sessions(spark, os.path.join(root, "state"), gap_seconds).orderBy("session_start")
+        assert [r.messages for r in found.collect()] == sizes

@@ -1,88 +1,63 @@
 """Senders' message sessions kept current from a stream, late messages included.
 
-Time is cut into slots as long as the gap that ends a session.  Messages of
-one slot always share a session, and messages of slots that don't touch never
-do, so a sender's sessions follow from the first and last message of each
-slot.  Two streaming queries keep those:
-
-* the first keeps every message's earliest time in its state and notes which
-  messages a micro-batch brought or moved to an earlier time;
-* the second keeps the messages of each sender and slot in its state and notes
-  the slots that changed.  It merges earliest times by their minimum, so the
-  order in which notes arrive makes no difference.
-
-A micro-batch costs what its own messages and their slots cost, however long
-the history.  Sessions are chained when they are read, from one row per slot;
-a sender has few slots however many messages they send.
+A message counts once per sender, at its earliest time.  Earliest times merge
+by their minimum, so each micro-batch only notes those of its own messages,
+whatever came before it: it costs the same however long the history, and the
+order in which messages arrive makes no difference.
+
+Sessions are chained when they are read.  Time is cut into slots as long as
+the gap that ends a session: messages of one slot always share a session, and
+messages of slots that don't touch never do.  A sender's sessions therefore
+follow from the first and last message of each slot, and a sender has few
+slots however many messages they send.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaultspark.functions.timeutil import micros_to_ntz, ntz_micros
 from vaultspark.session import join_path
-from vaultspark.streaming.jobs import BATCH_COL, changelog_writer, current_values, file_stream, run_until_caught_up
+from vaultspark.streaming.jobs import read_batches, run_until_caught_up, write_batch
 
 SESSION_GAP_SECONDS = 30 * 60
 
-#: Stands for a missing message id in the state, where pandas has no missing integers.
-NO_ID = -(1 << 63)
-
-_MOVES = "message_from bigint, message_id bigint, first_at bigint, slots array<bigint>"
-_SLOTS = "message_from bigint, slot bigint, first_at bigint, last_at bigint, messages bigint"
-
-
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_EARLIEST = T.StructType([T.StructField(name, T.LongType()) for name in ("message_from", "message_id", "first_at")])
 
 
-def _slot_summary(key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merges new earliest times into a slot's messages; those that have left for an earlier slot don't count."""
-    sender, slot = key
-    earliest = dict(zip(*state.get)) if state.exists else {}
-    for frame in frames:
-        for message, at in zip(frame["message_id"].tolist(), frame["first_at"].tolist()):
-            earliest[message] = min(at, earliest.get(message, at))
-    state.update((list(earliest), list(earliest.values())))
-    here = [at for at in earliest.values() if at >= slot]
-    yield pd.DataFrame({"message_from": [sender], "slot": [slot], "first_at": [min(here, default=slot)], "last_at": [max(here, default=slot)], "messages": [len(here)]})
+def _earliest(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("message_from", "message_id").agg(F.min("first_at").alias("first_at"))
 
 
-def sessionize_senders(stream: DataFrame, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
-    """Brings the slots stored below ``root`` up to date with everything the stream has available.
+def sessionize_senders(stream: DataFrame, root: str) -> None:
+    """Brings the messages noted below ``root`` up to date with everything the stream has available.
 
     ``stream`` has ``message_from``, ``message_id`` and ``message_ts``;
-    messages without a sender or time are ignored.  A message id counts once
-    per sender, at its earliest time.  Both queries' checkpoints lie below
-    ``root`` too, so a stopped job goes on where it was.  ``gap_seconds`` must
-    stay the same for one ``root``.
+    messages without a sender or time are ignored.  The query's checkpoint
+    lies below ``root`` too, so a stopped job goes on where it was.
     """
-    gap = gap_seconds * 1_000_000
-    at = ntz_micros("message_ts")
-    sent = stream.where("message_from IS NOT NULL AND message_ts IS NOT NULL").select("message_from", F.coalesce("message_id", F.lit(NO_ID)).alias("message_id"), at.alias("at"))
-    moves = sent.groupBy("message_from", "message_id").agg(F.min("at").alias("first_at"), F.collect_set(F.col("at") - F.pmod("at", F.lit(gap))).alias("slots"))
-    moves_sink = join_path(root, "moves")
-    run_until_caught_up(moves.writeStream.outputMode("update").option("checkpointLocation", join_path(root, "moves_checkpoint")).foreachBatch(changelog_writer(moves_sink)))
+    sent = stream.where("message_from IS NOT NULL AND message_ts IS NOT NULL").select("message_from", "message_id", ntz_micros("message_ts").alias("first_at"))
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_earliest(batch), join_path(root, "earliest"), batch_id)
 
-    noted = file_stream(stream.sparkSession, moves_sink, _schema(f"{_MOVES}, {BATCH_COL} bigint"))
-    by_slot = noted.select("message_from", F.explode("slots").alias("slot"), "message_id", "first_at").groupBy("message_from", "slot")
-    slots = by_slot.applyInPandasWithState(_slot_summary, _SLOTS, "ids array<bigint>, times array<bigint>", "update", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(slots.writeStream.outputMode("update").option("checkpointLocation", join_path(root, "slots_checkpoint")).foreachBatch(changelog_writer(join_path(root, "slots"))))
+    run_until_caught_up(sent.writeStream.option("checkpointLocation", join_path(root, "checkpoint")).foreachBatch(note))
 
 
 def current_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``(message_from, session_start, session_end, messages)``: every sender's sessions as of the last run."""
-    slots = current_values(spark, join_path(root, "slots"), _schema(_SLOTS), ["message_from", "slot"]).where("messages > 0")
+    gap = gap_seconds * 1_000_000
+    slot = (F.col("first_at") - F.pmod("first_at", F.lit(gap))).alias("slot")
+    slots = (
+        _earliest(read_batches(spark, join_path(root, "earliest"), _EARLIEST))
+        .groupBy("message_from", slot)
+        .agg(F.min("first_at").alias("first_at"), F.max("first_at").alias("last_at"), F.count(F.lit(1)).alias("messages"))
+    )
     in_time = Window.partitionBy("message_from").orderBy("slot")
     pause = F.col("first_at") - F.lag("last_at").over(in_time)
-    opened = slots.withColumn("opens", F.coalesce((pause > gap_seconds * 1_000_000).cast("int"), F.lit(1)))
+    opened = slots.withColumn("opens", F.coalesce((pause > gap).cast("int"), F.lit(1)))
     chained = opened.withColumn("session", F.sum("opens").over(in_time))
     found = chained.groupBy("message_from", "session").agg(F.min("first_at").alias("start"), F.max("last_at").alias("end"), F.sum("messages").alias("messages"))
     return found.select("message_from", micros_to_ntz("start").alias("session_start"), micros_to_ntz("end").alias("session_end"), "messages")

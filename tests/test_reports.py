@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from table_helpers import data_dir
 from vaultspark.functions.keys import hash_key
+from vaultspark.plans import activity, profiles, reports
 from vaultspark.plans.build import vault_frames
 from vaultspark.plans.reports import group_reports, staged_conversion_all_groups, staged_reports
 from vaultspark.sources.schemas import DIALOGS, GROUP_LOG, GROUPS, USERS
@@ -95,3 +98,18 @@ def test_percentage_rounds_half_up_exactly(spark):
 
     got = spark.createDataFrame([(23, 80), (1, 3), (2, 3), (5, 0)], "a bigint, b bigint").select(ratio_percent("a", "b").alias("p"))
     assert [r.p for r in got.collect()] == [28.8, 33.3, 66.7, None]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reports.report_group_writers, reports.group_conversion_all_groups, activity.conversion_by_privacy, profiles.group_dimension_export],
+    ids=lambda q: q.__name__,
+)
+def test_events_are_not_sorted_to_find_known_users(spark, capsys, query):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more users than fit a broadcast
+    try:
+        query(spark, data_dir("odd")).explain("simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin [user_id" in capsys.readouterr().out

@@ -105,7 +105,7 @@ def _known_added(spark: SparkSession, data_dir: str) -> DataFrame:
     users = _users(spark, data_dir).select(F.col("id").alias("user_id")).distinct()
     groups = _groups(spark, data_dir).select(F.col("id").alias("group_id")).distinct()
     adds = _log(spark, data_dir).where(F.col("event") == ADD).select("group_id", "user_id").distinct()
-    return adds.join(users, "user_id", "left_semi").join(groups, "group_id", "left_semi")
+    return adds.join(users.hint("shuffle_hash"), "user_id", "left_semi").join(groups, "group_id", "left_semi")
 
 
 def group_true_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +140,7 @@ def conversion_by_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
     senders = _dialogs(spark, data_dir).select(F.col("message_from").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
     active = _log(spark, data_dir).select("group_id", "user_id").where(F.col("group_id").isNotNull()).distinct()
     writers = (
-        active.join(users, "user_id", "left_semi")
-        .join(senders, "user_id", "left_semi")
+        active.join(users.join(senders, "user_id", "left_semi").hint("shuffle_hash"), "user_id", "left_semi")
         .groupBy("group_id")
         .agg(F.count(F.lit(1)).alias("writers"))
     )

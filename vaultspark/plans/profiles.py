@@ -193,7 +193,7 @@ def group_dimension_export(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("event") == ADD)
         .select("group_id", "user_id")
         .distinct()
-        .join(user_ids, "user_id", "left_semi")
+        .join(user_ids.hint("shuffle_hash"), "user_id", "left_semi")
         .groupBy("group_id")
         .agg(F.count(F.lit(1)).alias("members"))
     )

@@ -121,16 +121,18 @@ def oldest_group_ids(chat_groups: DataFrame, n: int = OLDEST_GROUPS) -> DataFram
 
 def _staged_parts(staging: dict[str, DataFrame]):
     users = staging["users"].select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    known = users.hint("shuffle_hash")  # the event log is far larger, and would be sorted otherwise
     groups = staging["chat_groups"].select(F.col("id").alias("group_id")).where(F.col("group_id").isNotNull()).distinct()
     senders = staging["dialogs"].select(F.col("message_from").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    writers = users.join(senders, "user_id", "left_semi").hint("shuffle_hash")
     log = staging["group_log"].where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select("group_id", "user_id", "event")
 
     def writers_of(events: DataFrame) -> DataFrame:
-        pairs = events.select("group_id", "user_id").distinct().join(users, "user_id", "left_semi")
-        return pairs.join(senders, "user_id", "left_semi").groupBy("group_id").agg(F.count(F.lit(1)).alias("cnt_users_in_group_with_messages"))
+        pairs = events.select("group_id", "user_id").distinct().join(writers, "user_id", "left_semi")
+        return pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("cnt_users_in_group_with_messages"))
 
     def added_of(events: DataFrame) -> DataFrame:
-        pairs = events.where(F.col("event") == F.lit(ADD_EVENT)).select("group_id", "user_id").distinct().join(users, "user_id", "left_semi")
+        pairs = events.where(F.col("event") == F.lit(ADD_EVENT)).select("group_id", "user_id").distinct().join(known, "user_id", "left_semi")
         return pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("cnt_added_users"))
 
     return log, groups, writers_of, added_of

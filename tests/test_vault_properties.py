@@ -12,7 +12,7 @@ from vaultspark.model import HUB_SATELLITES, L_USER_MESSAGE, LINKS
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import ERROR, Batch, LinkEnd
 from vaultspark.plans import build as build_module
-from vaultspark.plans.build import OrphanKeyError, build_vault, read_vault
+from vaultspark.plans.build import OrphanKeyError, build_vault, read_vault, sat_auth_history_rows
 from vaultspark.session import new_workspace
 from vaultspark.sources.tables import read_all_staging
 
@@ -51,3 +51,15 @@ def test_rebuild_forgets_what_was_set_aside(spark):
     for store in (used, fresh):
         build_vault(store, late, Batch(load_dt=dt.datetime(2030, 1, 1)), tables=tables, rebuild=True)
     assert read_vault(used, tables)["l_user_group_activity"].count() == read_vault(fresh, tables)["l_user_group_activity"].count() == 0
+
+
+def test_events_move_once_to_meet_their_links(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more links than fit a broadcast
+    try:
+        log = read_all_staging(spark, data_dir("odd"))["group_log"]
+        links = spark.range(1000).toDF("hk_l_user_group_activity")
+        sat_auth_history_rows(log, links, Batch()).explain("simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2

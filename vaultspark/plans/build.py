@@ -65,29 +65,27 @@ def sat_admins_rows(l_admins: DataFrame, h_groups: DataFrame, batch: Batch) -> D
     return batch.stamp(rows.select("hk_admin_id", F.lit(True).alias("is_admin"), "admin_from"))
 
 
-def batch_events(group_log: DataFrame) -> DataFrame:
-    """Distinct membership events of pairs with a user and a group, keyed by their link key.
-
-    Repeats are removed before hashing, so the digest work runs once per
-    distinct event and after the shuffle, spread over all tasks.
-    """
-    link_key = L_USER_GROUP_ACTIVITY.hash_key
-    events = group_log.where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull()).select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("group_id").cast("bigint").alias("group_id"),
+def keyed_events(group_log: DataFrame) -> DataFrame:
+    """Membership events of pairs with a user and a group, keyed by their link key."""
+    events = group_log.where(F.col("user_id").isNotNull() & F.col("group_id").isNotNull())
+    link_key = hash_key(hash_key(F.col("user_id").cast("bigint")), hash_key(F.col("group_id").cast("bigint")))
+    return events.select(
+        link_key.alias(L_USER_GROUP_ACTIVITY.hash_key),
         F.col("user_id_from").cast("bigint").alias("user_id_from"),
         F.col("event").cast("string").alias("event"),
         F.col("datetime").cast("timestamp_ntz").alias("event_dt"),
     )
-    return events.distinct().select(
-        hash_key(hash_key("user_id"), hash_key("group_id")).alias(link_key), "user_id_from", "event", "event_dt"
-    )
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """``events`` without repeats, dealt by link key: a join with the link then moves none of them again."""
+    return events.repartition(L_USER_GROUP_ACTIVITY.hash_key).distinct()
 
 
 def sat_auth_history_rows(group_log: DataFrame, l_uga: DataFrame, batch: Batch) -> DataFrame:
     """Distinct membership events of the batch whose (user, group) pair is linked."""
     link_key = L_USER_GROUP_ACTIVITY.hash_key
-    linked = batch_events(group_log).join(l_uga.select(link_key), link_key, "left_semi")
+    linked = distinct_events(keyed_events(group_log)).join(l_uga.select(link_key), link_key, "left_semi")
     return batch.stamp(linked)
 
 
@@ -211,7 +209,7 @@ def _load_auth_history(store: TableStore, staging: dict[str, DataFrame], batch:
     pending_table = "s_auth_history_set_aside"
     earlier = store.read_entry(store.latest_before(pending_table, batch.key), PENDING_EVENTS_SCHEMA)
     links = store.read("l_user_group_activity", L_USER_GROUP_ACTIVITY.schema).select(link_key)
-    events = batch_events(staging["group_log"]).unionByName(earlier).distinct()
+    events = distinct_events(keyed_events(staging["group_log"]).unionByName(earlier))
     flagged = events.join(links.withColumn("_linked", F.lit(True)), link_key, "left").persist()
     try:
         done = store.committed(pending_table, batch.key)

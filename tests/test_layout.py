@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from table_helpers import data_dir
@@ -13,7 +14,7 @@ from vaultspark.operators.layout import compact_by_tier, write_partitioned_by_da
 from vaultspark.operators.store import TableStore
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import build_vault, read_vault
-from vaultspark.plans.upkeep import upkeep_vault
+from vaultspark.plans.upkeep import upkeep_vault, vault_layouts
 from vaultspark.plans.vault_jobs import new_store
 from vaultspark.session import new_workspace
 from vaultspark.sources.schemas import GROUP_LOG
@@ -90,6 +91,27 @@ def test_upkeep_changes_no_later_load_and_only_partitions_that_age(spark):
     assert _content(other) == _content(plain)
 
 
+def test_loads_that_land_in_the_layout_are_written_once_and_sorted_by_key(spark):
+    staging = read_all_staging(spark, data_dir("odd"))
+    landed, plain = new_store(spark, "t_landed"), new_store(spark, "t_plain_loads")
+    landed.land_in_layout(vault_layouts(landed, 4))
+    for store in (landed, plain):
+        build_vault(store, staging, Batch(load_dt=LOADS[3]))
+    files = _files(landed)
+    assert sum(upkeep_vault(landed, AS_OF, 4).rewritten.values()) == 0 and files == _files(landed)
+    other = TableStore(spark, landed.root)
+    assert _content(other) == _content(plain)
+    assert all(r.skipped for r in build_vault(other, staging, Batch(load_dt=LOADS[3])))
+    for path in (e.path for e in landed.live_entries("s_auth_history") if e.path):
+        for file in Path(path.removeprefix("file:")).glob("*.parquet"):
+            keys = pq.read_table(file, columns=["hk_l_user_group_activity"], partitioning=None).column(0).to_pylist()
+            assert keys == sorted(keys)
+    for store in (landed, plain):
+        build_vault(store, staging, Batch(load_dt=dt.datetime(2024, 2, 3)), ("h_users", "s_user_socdem"))
+    upkeep_vault(landed, dt.date(2027, 1, 1), 4)
+    assert _content(TableStore(spark, landed.root)) == _content(plain)
+
+
 def test_hub_satellite_join_on_a_laid_out_vault_needs_no_exchange(spark):
     store = new_store(spark, "t_buckets")
     for load_dt in LOADS[1:]:

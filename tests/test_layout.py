@@ -17,7 +17,7 @@ from vaultspark.plans.build import build_vault, read_vault
 from vaultspark.plans.upkeep import upkeep_vault, vault_layouts
 from vaultspark.plans.vault_jobs import new_store
 from vaultspark.session import new_workspace
-from vaultspark.sources.schemas import GROUP_LOG
+from vaultspark.sources.schemas import GROUP_LOG, STAGING_SPECS
 from vaultspark.sources.tables import read_all_staging, read_staging
 
 
@@ -91,8 +91,20 @@ def test_upkeep_changes_no_later_load_and_only_partitions_that_age(spark):
     assert _content(other) == _content(plain)
 
 
+def _small_staging(spark):
+    """Made-up users, groups, messages and membership events, some with unknown or missing ids."""
+    at = dt.datetime(2021, 1, 1)
+    rows = {
+        "users": [(i, f"user {i}", at, None, i) for i in (1, 2, 3, 3)],
+        "chat_groups": [(1, 1, "one", at, True), (2, 9, "two", None, None)],
+        "dialogs": [(i, at, i % 5, None, "text", i % 3) for i in range(20)] + [(20, None, None, None, None, None)],
+        "group_log": [(i % 3, i % 5, None, "add", at + dt.timedelta(hours=i)) for i in range(60)] + [(None, 1, None, None, None)],
+    }
+    return {s.table: spark.createDataFrame(rows[s.table], s.schema) for s in STAGING_SPECS}
+
+
 def test_loads_that_land_in_the_layout_are_written_once_and_sorted_by_key(spark):
-    staging = read_all_staging(spark, data_dir("odd"))
+    staging = _small_staging(spark)
     landed, plain = new_store(spark, "t_landed"), new_store(spark, "t_plain_loads")
     landed.land_in_layout(vault_layouts(landed, 4))
     for store in (landed, plain):

@@ -85,3 +85,9 @@ def test_a_delivery_is_classified_in_one_scan(spark, delivery, tmp_path):
         ("in/notes.csv", 1): (None, "unknown_file"),
     }
     assert len(classified.inputFiles()) and classified._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_text_loads_need_no_codec_beyond_the_default(spark):
+    store = TableStore(spark, new_workspace(spark, "t_text"))
+    assert store.append("lines", spark.createDataFrame([("made-up line",)], "line string"), None, "text") == 1
+    assert spark.read.text(store.live_entries("lines")[0].path).first().value == "made-up line"

@@ -42,6 +42,7 @@ LOADED = "loaded"
 #: Folder of a table's partitions.
 PARTITIONS = "partitions"
 #: How stored Parquet files are compressed: message texts and times take far less room than with Spark's default.
+#: Text files keep Spark's default, since not every Hadoop installation can write this codec.
 COMPRESSION = "zstd"
 
 _catalog = threading.Lock()
@@ -361,7 +362,8 @@ class TableStore:
             self._commit(table, APPEND, batch_key, None, 0)
             return 0
         path = self.new_folder(table, f"load-{uuid.uuid4().hex}")
-        rows.write.mode("errorifexists").format(file_format).option("compression", COMPRESSION).save(path)
+        writer = rows.write.mode("errorifexists").format(file_format)
+        (writer.option("compression", COMPRESSION) if file_format == "parquet" else writer).save(path)
         written = written_rows(self.spark, path, file_format)
         self._commit(table, APPEND, batch_key, path, written)
         return written

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from table_helpers import data_dir
 from vaultspark.operators.layout import compact_by_tier, write_partitioned_by_date
-from vaultspark.operators.store import TableStore
+from vaultspark.operators.store import Layout, TableStore, write_bucketed
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import build_vault, read_vault
 from vaultspark.plans.upkeep import upkeep_vault, vault_layouts
@@ -124,6 +124,15 @@ def test_loads_that_land_in_the_layout_are_written_once_and_sorted_by_key(spark)
     assert _content(TableStore(spark, landed.root)) == _content(plain)
 
 
+def test_rows_dealt_by_key_are_not_moved_again_to_be_stored(spark):
+    rows = spark.range(0, 10, 1, 2).select(F.lit(1).alias("key"), F.col("id").alias("at"))
+    folder = new_workspace(spark, "t_dealt")
+    for dealt, tasks in ((False, 1), (True, 2)):
+        write_bucketed(rows, Layout("key", "at", 4), f"{folder}/{dealt}", dealt=dealt)
+        assert len(list(Path(f"{folder}/{dealt}".removeprefix("file:")).glob("*.parquet"))) == tasks
+        assert spark.read.parquet(f"{folder}/{dealt}").count() == 10
+
+
 def test_hub_satellite_join_on_a_laid_out_vault_needs_no_exchange(spark):
     store = new_store(spark, "t_buckets")
     for load_dt in LOADS[1:]:

@@ -127,17 +127,18 @@ class Layout:
     buckets: int
 
 
-def write_bucketed(df: DataFrame, layout: Layout, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_bucketed(df: DataFrame, layout: Layout, path: str, partition_by: Sequence[str] = (), dealt: bool = False) -> None:
     """Stores ``df`` at ``path``, spread over buckets by its key and sorted within each.
 
     Rows are dealt to as many tasks as there are buckets; a bucket with a
-    hot key is split over several tasks, which write a file each.  Spark
+    hot key is split over several tasks, which write a file each.  Rows that
+    are ``dealt`` by the key already are written where they are.  Spark
     writes buckets only for catalog tables, so a table stands in the catalog
     while the files are written.
     """
     name = f"written_{uuid.uuid4().hex}"
-    dealt = df.hint("rebalance", layout.buckets, layout.key)
-    writer = dealt.write.format("parquet").bucketBy(layout.buckets, layout.key).sortBy(layout.order, layout.key).option("path", path).option("compression", COMPRESSION)
+    spread = df if dealt else df.hint("rebalance", layout.buckets, layout.key)
+    writer = spread.write.format("parquet").bucketBy(layout.buckets, layout.key).sortBy(layout.order, layout.key).option("path", path).option("compression", COMPRESSION)
     try:
         (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
     finally:
@@ -333,11 +334,11 @@ class TableStore:
         laid_out = read_bucketed(self.spark, join_path(self.root, table, PARTITIONS), schema, self.layout(table))
         return laid_out.where(live).select(*schema.fieldNames())
 
-    def write_partitions(self, table: str, rows: DataFrame, layout: Layout) -> list[LogEntry]:
+    def write_partitions(self, table: str, rows: DataFrame, layout: Layout, dealt: bool = False) -> list[LogEntry]:
         """Stores ``rows``, which have a date column ``tier``, as a new version of their partitions; the log doesn't name them yet."""
         version = uuid.uuid4().hex
         folder = self.new_folder(table, PARTITIONS, f"version={version}")
-        write_bucketed(rows, layout, folder, ["tier"])
+        write_bucketed(rows, layout, folder, ["tier"], dealt)
         sizes = self.spark.read.schema("tier date").parquet(folder).groupBy(F.col("tier").cast("string").alias("tier")).count().collect()
         return [LogEntry(0, table, PARTITION, None, join_path(folder, f"tier={r.tier}"), r["count"], r.tier, version) for r in sorted(sizes)]
 
@@ -347,14 +348,15 @@ class TableStore:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(entry.path)
 
-    def append(self, table: str, rows: DataFrame, batch_key: str | None = None, file_format: str = "parquet") -> int:
+    def append(self, table: str, rows: DataFrame, batch_key: str | None = None, file_format: str = "parquet", dealt: bool = False) -> int:
         """Writes ``rows`` to a new folder and commits it; returns the number of rows written.
 
         A load that lands in its table's layout becomes the partition of its date; all its rows have one load time.
+        ``dealt`` says that rows of one distribution key are in one task already, so they need not move for it.
         """
         if table in self._landing:
             layout = self._landing[table]
-            stored = self.write_partitions(table, rows.withColumn("tier", F.to_date(layout.order)), layout)
+            stored = self.write_partitions(table, rows.withColumn("tier", F.to_date(layout.order)), layout, dealt)
             if len(stored) > 1:
                 raise ValueError(f"{table}: one load has rows of {len(stored)} dates")
             for e in stored:

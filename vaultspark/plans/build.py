@@ -218,7 +218,7 @@ def _load_auth_history(store: TableStore, staging: dict[str, DataFrame], batch:
         else:
             waiting = int(done.rows or 0)
         rows = batch.stamp(flagged.where(F.col("_linked").isNotNull()).drop("_linked"))
-        return store.append("s_auth_history", rows, batch.key), waiting
+        return store.append("s_auth_history", rows, batch.key, dealt=True), waiting
     finally:
         flagged.unpersist()
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from table_helpers import data_dir
-from vaultspark.operators.layout import compact_by_tier, write_partitioned_by_date
+from vaultspark.operators.layout import compact_by_tier, deal_by, write_partitioned_by_date
 from vaultspark.operators.store import Layout, TableStore, write_bucketed
 from vaultspark.operators.vault import Batch
 from vaultspark.plans.build import build_vault, read_vault
@@ -133,6 +133,17 @@ def test_rows_dealt_by_key_are_not_moved_again_to_be_stored(spark):
         assert spark.read.parquet(f"{folder}/{dealt}").count() == 10
 
 
+def test_rows_of_a_task_do_not_grow_with_the_table(spark):
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100 * shuffled).select((F.col("id") % 1000).alias("key"), F.when(F.col("id") % 2 == 0, F.lit("even")).alias("note"))
+    assert deal_by(rows, 100, "key", "note") is rows
+    dealt = deal_by(rows, 10, "key", "note")
+    assert dealt.rdd.getNumPartitions() == 10 * shuffled
+    counted = dealt.groupBy("key", "note").count()
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert counted.agg(F.sum("count")).first()[0] == 100 * shuffled
+
+
 def test_hub_satellite_join_on_a_laid_out_vault_needs_no_exchange(spark):
     store = new_store(spark, "t_buckets")
     for load_dt in LOADS[1:]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultspark.functions.numeric import half_up_percent_sql, ratio_percent
 from vaultspark.functions.timeutil import ntz_micros
+from vaultspark.operators.layout import deal_by
 from vaultspark.operators.ranking import lower_median, sessions
 from vaultspark.sources.schemas import DIALOGS, GROUP_LOG, GROUPS, USERS
 from vaultspark.sources.tables import read_staging
@@ -21,6 +22,8 @@ ADD = "add"
 LEAVE = "leave"
 SESSION_GAP_SECONDS = 30 * 60
 REPLY_WINDOW_SECONDS = 24 * 3600
+#: Distinct events that one task keeps in memory on average, at most.
+EVENTS_PER_TASK = 3_000_000
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- membership -----------------------------------------------------------
 def dedupe_group_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated membership events collapsed, with ``n`` input rows per distinct event."""
-    log = _log(spark, data_dir)
+    log = deal_by(_log(spark, data_dir), EVENTS_PER_TASK, *GROUP_LOG.field_names)
     return log.groupBy(*GROUP_LOG.field_names).agg(F.count(F.lit(1)).alias("n"))
 
 
